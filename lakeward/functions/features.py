@@ -55,3 +55,26 @@ def score_band(df: DataFrame) -> DataFrame:
 def derive_review_features(df: DataFrame, time_column: str = "Time") -> DataFrame:
     """All derived features in one projection; the raw time is dropped."""
     return score_band(safe_ratio(epoch_to_calendar(df, time_column)))
+
+
+# DuckDB SQL stating what the feature columns compute over a ``reviews`` table.
+_TEN = "Id, ProductId, UserId, ProfileName, HelpfulnessNumerator, HelpfulnessDenominator, Score, Time, Summary, Text"
+_NINE = "Id, ProductId, UserId, ProfileName, HelpfulnessNumerator, HelpfulnessDenominator, Score, Summary, Text"
+_DATE_SQL = "DATE '1970-01-01' + CAST(floor(Time / 86400) AS INTEGER)"
+_RATIO_SQL = (
+    "CASE WHEN HelpfulnessDenominator <> 0 "
+    "THEN CAST(HelpfulnessNumerator AS DOUBLE) / HelpfulnessDenominator END"
+)
+_BAND_SQL = "CASE WHEN Score >= 4 THEN 'Positive' WHEN Score = 3 THEN 'Neutral' ELSE 'Negative' END"
+
+EPOCH_TO_CALENDAR_SQL = (
+    f"SELECT {_NINE}, ReviewDate, CAST(year(ReviewDate) AS INTEGER) AS ReviewYear, "
+    f"CAST(month(ReviewDate) AS INTEGER) AS ReviewMonth FROM (SELECT *, {_DATE_SQL} AS ReviewDate FROM reviews) AS r"
+)
+SAFE_RATIO_SQL = f"SELECT {_TEN}, {_RATIO_SQL} AS HelpfulnessRatio FROM reviews"
+SCORE_BAND_SQL = f"SELECT {_TEN}, {_BAND_SQL} AS SentimentBand FROM reviews"
+DERIVE_REVIEW_FEATURES_SQL = (
+    f"SELECT {_NINE}, ReviewDate, CAST(year(ReviewDate) AS INTEGER) AS ReviewYear, "
+    f"CAST(month(ReviewDate) AS INTEGER) AS ReviewMonth, {_RATIO_SQL} AS HelpfulnessRatio, "
+    f"{_BAND_SQL} AS SentimentBand FROM (SELECT *, {_DATE_SQL} AS ReviewDate FROM reviews) AS r"
+)

@@ -45,3 +45,19 @@ def mask_personal_fields(
     return df.withColumns(
         {user_column: salted_hash(user_column, salt), name_column: F.lit(token)}
     )
+
+
+# DuckDB SQL stating what masking computes over a ``reviews`` table; the salt
+# is supplied as ``{salt}``.
+SALTED_HASH_SQL = (
+    "SELECT Id, ProductId, sha256(UserId || '{salt}') AS UserId, ProfileName, HelpfulnessNumerator, "
+    "HelpfulnessDenominator, Score, Time, Summary, Text FROM reviews"
+)
+REDACT_COLUMN_SQL = (
+    "SELECT Id, ProductId, UserId, 'REDACTED' AS ProfileName, HelpfulnessNumerator, "
+    "HelpfulnessDenominator, Score, Time, Summary, Text FROM reviews"
+)
+MASK_PERSONAL_FIELDS_SQL = (
+    "SELECT Id, ProductId, sha256(UserId || '{salt}') AS UserId, 'REDACTED' AS ProfileName, "
+    "HelpfulnessNumerator, HelpfulnessDenominator, Score, Time, Summary, Text FROM reviews"
+)

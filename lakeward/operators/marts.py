@@ -209,3 +209,83 @@ def heavy_vs_casual_reviewers(processed: DataFrame, min_reviews: int = COHORT_MI
         .drop("_overall")
         .orderBy("segment")
     )
+
+
+# DuckDB SQL stating what each mart computes, over ``P`` (the processed rows,
+# supplied as ``{processed}``). Means of integer scores are rounded half away
+# from zero with exact integer arithmetic; ratio means use round().
+_ROUND_MEAN_2 = "CAST(sign({s}) * ((200 * abs({s}) + {c}) // (2 * {c})) AS DOUBLE) / 100.0"
+
+
+def _round_mean_2(s: str, c: str) -> str:
+    return _ROUND_MEAN_2.format(s=s, c=c)
+
+
+YEARLY_REVIEW_TRENDS_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT ReviewYear, CAST(count(Id) AS BIGINT) AS TotalReviews, "
+    + _round_mean_2("sum(Score)", "count(Score)")
+    + " AS AvgScore, CAST(count(UserId) AS BIGINT) AS UniqueReviewers "
+    "FROM P GROUP BY ReviewYear ORDER BY ReviewYear NULLS FIRST"
+)
+
+YEARLY_DISTINCT_REVIEWERS_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT ReviewYear, CAST(count(Id) AS BIGINT) AS TotalReviews, "
+    + _round_mean_2("sum(Score)", "count(Score)")
+    + " AS AvgScore, CAST(count(UserId) AS BIGINT) AS UniqueReviewers, "
+    "CAST(count(DISTINCT UserId) AS BIGINT) AS DistinctReviewers "
+    "FROM P GROUP BY ReviewYear ORDER BY ReviewYear NULLS FIRST"
+)
+
+MONTHLY_REVIEW_TRENDS_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT ReviewYear, ReviewMonth, CAST(count(Id) AS BIGINT) AS TotalReviews, "
+    + _round_mean_2("sum(Score)", "count(Score)")
+    + " AS AvgScore, CAST(count(UserId) AS BIGINT) AS UniqueReviewers "
+    "FROM P GROUP BY ReviewYear, ReviewMonth ORDER BY ReviewYear NULLS FIRST, ReviewMonth NULLS FIRST"
+)
+
+HELPFULNESS_BY_SCORE_BAND_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT SentimentBand, Score, CAST(count(Id) AS BIGINT) AS TotalReviews, "
+    "round(avg(HelpfulnessRatio), 4) AS AvgHelpfulnessRatio "
+    "FROM P WHERE HelpfulnessRatio IS NOT NULL GROUP BY SentimentBand, Score ORDER BY Score"
+)
+
+SENTIMENT_BAND_BY_YEAR_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT ReviewYear, SentimentBand, CAST(count(*) AS BIGINT) AS TotalReviews, "
+    "round(avg(HelpfulnessRatio), 4) AS AvgHelpfulnessRatio "
+    "FROM P GROUP BY ReviewYear, SentimentBand ORDER BY ReviewYear NULLS FIRST, SentimentBand"
+)
+
+OVERALL_AVERAGE_SQL = "WITH P AS ({processed}) SELECT avg(Score) AS OverallAvgScore FROM P"
+
+
+def _cohort_sql(key: str, counted: str, limit: str = "") -> str:
+    return (
+        "WITH P AS ({processed}), "
+        f"per AS (SELECT {key}, count({counted}) AS n, sum(Score) AS s, count(Score) AS c FROM P GROUP BY {key}), "
+        "o AS (SELECT CAST(sum(s) AS DOUBLE) / sum(c) AS overall FROM per), "
+        f"q AS (SELECT {key}, n, " + _round_mean_2("s", "c") + " AS r FROM per WHERE n >= 10) "
+        f"SELECT {key}, CAST(n AS BIGINT) AS ReviewCount, r AS AvgScore, "
+        "round(r - overall, 2) + 0.0 AS VsOverallAvg "
+        f"FROM q CROSS JOIN o ORDER BY ReviewCount DESC, {key} NULLS FIRST{limit}"
+    )
+
+
+TOP_REVIEWER_COHORT_SQL = _cohort_sql("UserId", "Id")
+TOP_K_REVIEWERS_SQL = _cohort_sql("UserId", "Id", " LIMIT 10")
+TOP_PRODUCT_COHORT_SQL = _cohort_sql("ProductId", "*")
+
+HEAVY_VS_CASUAL_REVIEWERS_SQL = (
+    "WITH P AS ({processed}), "
+    "per AS (SELECT UserId, count(*) AS n, sum(Score) AS s, count(Score) AS c FROM P GROUP BY UserId), "
+    "o AS (SELECT CAST(sum(s) AS DOUBLE) / sum(c) AS overall FROM per), "
+    "seg AS (SELECT CASE WHEN n >= 10 THEN 'heavy' ELSE 'casual' END AS segment, "
+    "count(*) AS reviewers, sum(n) AS reviews, " + _round_mean_2("sum(s)", "sum(c)") + " AS r "
+    "FROM per GROUP BY 1) "
+    "SELECT segment, CAST(reviewers AS BIGINT) AS Reviewers, CAST(reviews AS BIGINT) AS Reviews, "
+    "r AS AvgScore, round(r - overall, 2) + 0.0 AS VsOverallAvg FROM seg CROSS JOIN o ORDER BY segment"
+)

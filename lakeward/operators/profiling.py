@@ -197,3 +197,22 @@ def profile_json(report: DataFrame) -> DataFrame:
 def write_profile(report: DataFrame, path: str) -> None:
     """Write the one-row profile as a single JSON document."""
     profile_json(report).coalesce(1).write.mode("overwrite").text(path)
+
+
+# DuckDB SQL stating what the profile parts compute over a ``reviews`` table
+# whose Score and Time are already integers.
+DUPLICATE_KEYS_SQL = (
+    "SELECT CAST(count(*) - (count(DISTINCT Id) + coalesce(max(CASE WHEN Id IS NULL THEN 1 ELSE 0 END), 0)) "
+    "AS BIGINT) AS duplicate_id_count FROM reviews"
+)
+HISTOGRAM_SQL = (
+    "SELECT CAST(Score AS INTEGER) AS Score, CAST(count(*) AS BIGINT) AS count "
+    "FROM reviews WHERE Score IS NOT NULL GROUP BY Score ORDER BY Score"
+)
+TIME_RANGE_SQL = (
+    "SELECT min_epoch, max_epoch, "
+    "strftime(make_timestamp(min_epoch * 1000000), '%Y-%m-%dT%H:%M:%S') AS min_date, "
+    "strftime(make_timestamp(max_epoch * 1000000), '%Y-%m-%dT%H:%M:%S') AS max_date "
+    "FROM (SELECT CAST(min(Time) AS BIGINT) AS min_epoch, CAST(max(Time) AS BIGINT) AS max_epoch FROM reviews) AS b "
+    "WHERE min_epoch IS NOT NULL"
+)

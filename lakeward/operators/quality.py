@@ -188,3 +188,38 @@ def quarantine_rate_by_file(
         )
         .withColumn("quarantine_rate", F.try_divide(F.col("quarantined").cast("double"), F.col("rows").cast("double")))
     )
+
+
+# DuckDB SQL stating what the quality operators compute over a ``reviews`` table.
+_TEN = "Id, ProductId, UserId, ProfileName, HelpfulnessNumerator, HelpfulnessDenominator, Score, Time, Summary, Text"
+
+QUARANTINE_SPLIT_SQL = f"SELECT {_TEN}, (Id IS NULL OR Score IS NULL) AS quarantined FROM reviews"
+
+REJECTED_ROWS_SQL = f"SELECT {_TEN} FROM reviews WHERE Id IS NULL OR Score IS NULL"
+
+ROW_LOSS_GATE_SQL = (
+    "SELECT raw_count, valid_count, CAST(0.5 AS DOUBLE) AS min_retained, NOT (valid_count < raw_count * 0.5) AS passed "
+    "FROM (SELECT CAST(count(*) AS BIGINT) AS raw_count, "
+    "CAST(count(*) FILTER (WHERE Id IS NOT NULL AND Score IS NOT NULL) AS BIGINT) AS valid_count FROM reviews) AS c"
+)
+
+DEDUP_BY_KEY_SQL = (
+    f"SELECT {_TEN} FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY "
+    "ProductId ASC NULLS LAST, UserId ASC NULLS LAST, ProfileName ASC NULLS LAST, "
+    "HelpfulnessNumerator ASC NULLS LAST, HelpfulnessDenominator ASC NULLS LAST, Score ASC NULLS LAST, "
+    "Time ASC NULLS LAST, Summary ASC NULLS LAST, Text ASC NULLS LAST) AS copy_rank "
+    "FROM reviews WHERE Id IS NOT NULL AND Score IS NOT NULL) AS r WHERE copy_rank = 1"
+)
+
+DUPLICATE_ID_REPORT_SQL = (
+    "SELECT Id, CAST(sum(n) AS BIGINT) AS copies, "
+    "CAST(sum(CASE WHEN Score IS NOT NULL THEN n ELSE 0 END) AS BIGINT) AS valid_copies, "
+    "CAST(count(*) AS BIGINT) AS distinct_versions "
+    f"FROM (SELECT {_TEN}, count(*) AS n FROM reviews WHERE Id IS NOT NULL GROUP BY ALL) AS v "
+    "GROUP BY Id HAVING sum(n) > 1"
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM reviews"
+    for c in _TEN.split(", ")
+)

@@ -123,3 +123,31 @@ def run_cleaning(
 def read_processed(spark, processed_path: str) -> DataFrame:
     """The processed zone in job column order."""
     return read_processed_zone(spark, processed_path).select(*PROCESSED_COLUMNS)
+
+
+# DuckDB SQL stating what the cleaning computes, over a ``reviews`` table:
+# valid rows, one per Id (the first copy in column order, NULLs last), masked
+# with the salt and given the derived columns. Used by tests as a reference.
+PROCESSED_REVIEWS_SQL = """
+SELECT Id, ProductId, sha256(UserId || '{salt}') AS UserId, 'REDACTED' AS ProfileName,
+       HelpfulnessNumerator, HelpfulnessDenominator, Score, Summary, Text,
+       ReviewDate,
+       CAST(year(ReviewDate) AS INTEGER) AS ReviewYear,
+       CAST(month(ReviewDate) AS INTEGER) AS ReviewMonth,
+       CASE WHEN HelpfulnessDenominator <> 0
+            THEN CAST(HelpfulnessNumerator AS DOUBLE) / HelpfulnessDenominator END AS HelpfulnessRatio,
+       CASE WHEN Score >= 4 THEN 'Positive' WHEN Score = 3 THEN 'Neutral' ELSE 'Negative' END AS SentimentBand
+FROM (
+    SELECT *,
+           DATE '1970-01-01' + CAST(floor(Time / 86400) AS INTEGER) AS ReviewDate,
+           row_number() OVER (
+               PARTITION BY Id
+               ORDER BY ProductId ASC NULLS LAST, UserId ASC NULLS LAST, ProfileName ASC NULLS LAST,
+                        HelpfulnessNumerator ASC NULLS LAST, HelpfulnessDenominator ASC NULLS LAST,
+                        Score ASC NULLS LAST, Time ASC NULLS LAST, Summary ASC NULLS LAST, Text ASC NULLS LAST
+           ) AS copy_rank
+    FROM reviews
+    WHERE Id IS NOT NULL AND Score IS NOT NULL
+) AS ranked
+WHERE copy_rank = 1
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lakeward.functions import features, masking
 from lakeward.operators import marts, profiling, quality, sampling
 from lakeward.plans import cleaning, curation, serving
-from lakeward.schema import PARTITION_COLUMN, PROCESSED_COLUMNS, REVIEW_COLUMNS, YEARLY_MART
+from lakeward.plans.audit import audit_frame
+from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, YEARLY_MART
 from lakeward.secrets import masking_salt
 from lakeward.sources import landing, readers, sinks
 from lakeward.workspace import new_run_dir
@@ -77,13 +78,6 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_frame(spark, stages, c.raw, c.processed)
 
 
-def audit_frame(spark: SparkSession, stages: list[tuple[str, int]], raw: int, kept: int) -> DataFrame:
-    """(stage, rows, pct_lost) with pct_lost = 100 * (raw - kept) / raw on every row."""
-    df = spark.createDataFrame(stages, "stage string, rows bigint")
-    lost = F.try_divide(F.lit(100.0) * (F.lit(raw) - F.lit(kept)), F.lit(float(raw)))
-    return df.withColumn("pct_lost", F.when(F.lit(raw) > 0, lost).cast("double"))
-
-
 def _curated_and_registered(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     run = new_run_dir(spark, "serve")
     _cleaned_zone(spark, tables_dir, run)
@@ -325,3 +319,40 @@ def landing_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "text")
     sinks.write_landing_text(landing.column_map(review_records(spark, tables_dir)), f"{run}/raw")
     return sinks.read_landing_text(spark, f"{run}/raw")
+
+
+# DuckDB SQL stating what the zone and audit jobs return, over ``P`` (the
+# processed rows, supplied as ``{processed}``) and the ``reviews`` table.
+_ZONE_COLUMNS_YEAR_LAST = (
+    "Id, ProductId, UserId, ProfileName, HelpfulnessNumerator, HelpfulnessDenominator, Score, "
+    "Summary, Text, ReviewDate, ReviewMonth, HelpfulnessRatio, SentimentBand, ReviewYear"
+)
+PARQUET_SCAN_SQL = "WITH P AS ({processed}) SELECT " + _ZONE_COLUMNS_YEAR_LAST + " FROM P"
+PROCESSED_YEAR_SLICE_SQL = (
+    "WITH P AS ({processed}) SELECT " + _ZONE_COLUMNS_YEAR_LAST + " FROM P WHERE ReviewYear = 2011"
+)
+SCAN_BY_FORMAT_SQL = "SELECT * FROM reviews"
+
+_MART_COUNTS_SQL = (
+    "SELECT 'yearly_review_trends' AS mart, CAST(count(DISTINCT ReviewYear) + max(CASE WHEN ReviewYear IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS rows FROM P "
+    "UNION ALL SELECT 'helpfulness_by_score_band', CAST(count(*) AS BIGINT) FROM "
+    "(SELECT DISTINCT SentimentBand, Score FROM P WHERE HelpfulnessRatio IS NOT NULL) AS h "
+    "UNION ALL SELECT 'top_reviewer_cohort', CAST(count(*) AS BIGINT) FROM "
+    "(SELECT UserId FROM P GROUP BY UserId HAVING count(Id) >= 10) AS c"
+)
+PROCESSED_TO_CURATED_SQL = "WITH P AS ({processed}) " + _MART_COUNTS_SQL
+
+ROW_COUNT_AUDIT_SQL = (
+    "WITH P AS ({processed}), m AS (" + _MART_COUNTS_SQL + "), "
+    "c AS (SELECT count(*) AS raw, count(*) FILTER (WHERE Id IS NULL OR Score IS NULL) AS quarantined FROM reviews), "
+    "w AS (SELECT count(*) AS written FROM P), "
+    "s AS (SELECT 'raw' AS stage, raw AS rows FROM c "
+    "UNION ALL SELECT 'quarantined', quarantined FROM c "
+    "UNION ALL SELECT 'valid', raw - quarantined FROM c "
+    "UNION ALL SELECT 'deduplicated', written FROM w "
+    "UNION ALL SELECT 'duplicates_removed', raw - quarantined - written FROM c CROSS JOIN w "
+    "UNION ALL SELECT 'written', written FROM w "
+    "UNION ALL SELECT mart, rows FROM m) "
+    "SELECT stage, CAST(rows AS BIGINT) AS rows, "
+    "CASE WHEN raw > 0 THEN 100.0 * (raw - written) / raw END AS pct_lost FROM s CROSS JOIN c CROSS JOIN w"
+)

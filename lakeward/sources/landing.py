@@ -106,3 +106,21 @@ def landing_copy(records: DataFrame, raw_path: str, log_path: str) -> tuple[Data
     write_landing_text(column_map(records), raw_path)
     skip_log(records).write.mode("overwrite").parquet(log_path)
     return read_landing_text(spark, raw_path), spark.read.parquet(log_path)
+
+
+# DuckDB SQL stating what the record-level landing checks compute over a
+# ``review_files`` table.
+_CLEAN_RECORD_SQL = "regexp_replace(regexp_replace(record, '^' || chr(65279), ''), chr(13) || '$', '')"
+_UNQUOTED_SQL = f"regexp_replace({_CLEAN_RECORD_SQL}, '\"([^\"]|\"\")*\"', '', 'g')"
+_FIELD_COUNT_SQL = f"(length({_UNQUOTED_SQL}) - length(replace({_UNQUOTED_SQL}, ',', '')) + 1)"
+
+HEADER_CHECK_SQL = (
+    "SELECT file_name, record AS header, "
+    f"lower(replace({_CLEAN_RECORD_SQL}, '\"', '')) = "
+    "'id,productid,userid,profilename,helpfulnessnumerator,helpfulnessdenominator,score,time,summary,text' "
+    "AS matches FROM review_files WHERE record_no = 0"
+)
+SKIP_LOG_SQL = (
+    "SELECT file_name, record_no, record FROM review_files "
+    f"WHERE record_no > 0 AND {_CLEAN_RECORD_SQL} <> '' AND {_FIELD_COUNT_SQL} <> 10"
+)

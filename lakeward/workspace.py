@@ -7,6 +7,7 @@ place of their own take it from the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,20 @@ class WorkspaceNotConfigured(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh scratch folder, set as its
+    checkpoint folder; a cluster session without one is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has one disk, so a scratch folder is shared.
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach"
