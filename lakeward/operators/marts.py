@@ -139,19 +139,19 @@ def _per_key(processed: DataFrame, key: str, count_col: str) -> DataFrame:
     )
 
 
-def _with_overall(per_key: DataFrame) -> DataFrame:
-    """Attach the overall mean, computed from the per-key partials.
+def _with_overall(per_key: DataFrame, processed: DataFrame) -> DataFrame:
+    """Attach the overall mean score of ``processed`` to every per-key row.
 
-    The overall side is a global aggregate, so it is exactly one row and the
-    join is a broadcast of that row. The per-key shuffle is reused by both
-    sides, so the processed data is read once.
+    The overall side is a global aggregate: each task folds its rows into one
+    partial, so it costs a scan of the Score column and no shuffle, and its
+    result is exactly one row, which is broadcast.
     """
-    overall = per_key.agg(_mean(F.sum("s"), F.sum("c")).alias("_overall"))
+    overall = processed.agg(F.avg("Score").alias("_overall"))
     return per_key.crossJoin(F.broadcast(overall))
 
 
 def _cohort(processed: DataFrame, key: str, count_col: str, min_reviews: int) -> DataFrame:
-    per = _with_overall(_per_key(processed, key, count_col))
+    per = _with_overall(_per_key(processed, key, count_col), processed)
     return (
         per.filter(F.col("n") >= min_reviews)
         .select(
@@ -194,7 +194,8 @@ def heavy_vs_casual_reviewers(processed: DataFrame, min_reviews: int = COHORT_MI
     per = _with_overall(
         processed.groupBy("UserId").agg(
             F.count(F.lit(1)).alias("n"), F.sum("Score").alias("s"), F.count("Score").alias("c")
-        )
+        ),
+        processed,
     )
     seg = F.when(F.col("n") >= min_reviews, "heavy").otherwise("casual")
     return (
