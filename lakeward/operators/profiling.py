@@ -37,8 +37,20 @@ def profile_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_ids_nulls_as_one(key: str) -> Column:
-    return F.count_distinct(_q(key)) + F.max(_q(key).isNull().cast("int"))
+def _key_counts(df: DataFrame, key: str) -> DataFrame:
+    """One row: rows and distinct key values, all NULL keys counting as one value.
+
+    Grouping by the key makes NULL one group, and the per-key partial counts
+    run map-side, so only distinct keys are shuffled, never whole rows.
+    """
+    return (
+        df.groupBy(_q(key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("_rows"),
+            F.count(F.lit(1)).cast("bigint").alias("_distinct_keys"),
+        )
+    )
 
 
 def profile_duplicate_keys(df: DataFrame, key: str = "Id") -> DataFrame:
@@ -48,10 +60,8 @@ def profile_duplicate_keys(df: DataFrame, key: str = "Id") -> DataFrame:
     """
     if key not in df.columns:
         return df.agg(F.lit(None).cast("bigint").alias("duplicate_id_count"))
-    return df.agg(
-        (F.count(F.lit(1)) - F.coalesce(_distinct_ids_nulls_as_one(key), F.lit(0)))
-        .cast("bigint")
-        .alias("duplicate_id_count")
+    return _key_counts(df, key).select(
+        (F.col("_rows") - F.col("_distinct_keys")).alias("duplicate_id_count")
     )
 
 
@@ -117,6 +127,10 @@ def profile_dataset(
 ) -> DataFrame:
     """The whole profile as one row.
 
+    Three aggregations, each over only the columns it needs: a wide global
+    aggregate (rows, NULLs per column, time bounds), distinct keys, and the
+    score histogram. Their one-row results are joined.
+
     input_path, format, profiled_at_utc, row_count, column_count, schema,
     null_counts, duplicate_id_count, score_distribution, time_range and
     candidate_pii_columns.
@@ -124,12 +138,12 @@ def profile_dataset(
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("row_count")]
     aggs += [F.count_if(_q(c).isNull()).alias(f"_null{i}") for i, c in enumerate(cols)]
-    if key in cols:
-        aggs.append(_distinct_ids_nulls_as_one(key).alias("_distinct_keys"))
     if time in cols:
         t = lenient_bigint(_q(time))
         aggs += [F.min(t).alias("_tmin"), F.max(t).alias("_tmax")]
     wide = df.agg(*aggs)
+    if key in cols:
+        wide = wide.crossJoin(_key_counts(df, key).select("_distinct_keys"))
 
     if score in cols:
         hist = (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.features import derive_review_features
 from lakeward.functions.masking import mask_personal_fields
 from lakeward.operators.quality import dedup_by_key, enforce_gate, rejection
-from lakeward.schema import DEFAULT_MIN_RETAINED, PROCESSED_COLUMNS, REVIEW_COLUMNS
+from lakeward.schema import DEFAULT_MIN_RETAINED, PARTITION_COLUMN, PROCESSED_COLUMNS, REVIEW_COLUMNS
 from lakeward.sources.readers import read_processed_zone
 from lakeward.sources.sinks import write_parquet_partitioned, write_quarantine
 from lakeward.workspace import paths_overlap
@@ -85,18 +85,27 @@ def run_cleaning(
     salt: str,
     min_retained: float = DEFAULT_MIN_RETAINED,
     input_paths: tuple[str, ...] = (),
+    persist_input: bool = True,
+    balance_files: bool = False,
 ) -> CleaningCounts:
     """Clean ``raw`` into the processed zone; return the stage counts.
 
     Raises RowLossGateError, before the processed zone is touched, when fewer
     than ``min_retained`` of the raw rows are valid.
+
+    ``persist_input`` keeps the parsed input (memory and disk) so text files
+    are parsed once; turn it off for columnar input, which is cheaper to
+    scan again with pruning. ``balance_files`` adds a rebalance by year before
+    the write, so each output file holds one year and file sizes follow the
+    data rather than tasks times years.
     """
     for p in input_paths:
         for out in (processed_path, quarantine_root):
             if paths_overlap(p, out):
                 raise ValueError(f"output {out} overlaps input {p}")
     flagged = raw.select(*REVIEW_COLUMNS).withColumn("_rejected", rejection())
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist_input:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = count_stages(flagged)
         written_rejects = write_quarantine(
@@ -106,9 +115,12 @@ def run_cleaning(
         enforce_gate(counts.raw, counts.valid, min_retained)
         log.info("row-loss gate passed: %d valid of %d raw", counts.valid, counts.raw)
         processed = process_valid(flagged.filter(~F.col("_rejected")).drop("_rejected"), salt)
+        if balance_files:
+            processed = processed.hint("rebalance", PARTITION_COLUMN)
         counts.processed = write_parquet_partitioned(processed, processed_path)
     finally:
-        flagged.unpersist()
+        if persist_input:
+            flagged.unpersist()
     log.info(
         "raw=%d quarantined=%d valid=%d duplicates_removed=%d written=%d",
         counts.raw,

@@ -41,6 +41,7 @@ def _cleaned_zone(spark: SparkSession, tables_dir: str, run: str) -> cleaning.Cl
         f"{run}/quarantine",
         masking_salt(spark),
         input_paths=(tables_dir,),
+        persist_input=False,
     )
 
 

@@ -70,7 +70,9 @@ def test_processed_zone_matches_reference_sql_and_reruns_identically(spark, requ
     cleaning.run_cleaning(raw, f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT)
     first = multiset(cleaning.read_processed(spark, f"{tmp_dir}/p").collect())
     assert first == multiset(reference(path, PROCESSED_REVIEWS_SQL))
-    cleaning.run_cleaning(raw.repartition(3), f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT)
+    cleaning.run_cleaning(
+        raw.repartition(3), f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT, persist_input=False, balance_files=True
+    )
     assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/p").collect()) == first
     ids = cleaning.read_processed(spark, f"{tmp_dir}/p").groupBy("Id").count().filter("count > 1").count()
     assert ids == 0
