@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,16 +28,29 @@ def build_marts(processed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_curation(spark: SparkSession, processed_path: str, curated_root: str) -> dict[str, int]:
+def run_curation(
+    spark: SparkSession, processed_path: str, curated_root: str, concurrent: bool = True
+) -> dict[str, int]:
     """Write each mart to ``curated_root/<mart>``, replacing it; return rows per mart.
 
-    Each mart reads only the processed columns it needs.
+    Each mart reads only the processed columns it needs. The three writes are
+    independent, so by default they are submitted together and share the
+    cluster rather than queueing behind each other.
     """
     processed = read_processed(spark, processed_path)
-    rows = {}
-    for name, mart in build_marts(processed).items():
-        rows[name] = write_parquet(mart, f"{curated_root.rstrip('/')}/{name}")
-        log.info("mart %s: %d rows", name, rows[name])
+    marts = build_marts(processed)
+    root = curated_root.rstrip("/")
+
+    def write(name: str) -> int:
+        return write_parquet(marts[name], f"{root}/{name}")
+
+    if concurrent:
+        with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+            rows = dict(zip(marts, pool.map(write, marts)))
+    else:
+        rows = {name: write(name) for name in marts}
+    for name, n in rows.items():
+        log.info("mart %s: %d rows", name, n)
     return rows
 
 

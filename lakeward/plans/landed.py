@@ -93,3 +93,10 @@ def lenient_casts(spark: SparkSession, landing_root: str) -> DataFrame:
         .distinct()
         .select("raw", lenient_int("raw").alias("as_int"), lenient_bigint("raw").alias("as_bigint"))
     )
+
+
+def late_reviews_by_file(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Per landed file: valid reviews older than anything already landed before it."""
+    from lakeward.operators.monitoring import late_reviews_by_file as late
+
+    return late(readers.read_landed_csv(spark, landing_root, file_info=True))

@@ -153,6 +153,21 @@ def approx_distinct_reviewers_by_year(spark: SparkSession, tables_dir: str) -> D
     return marts.approx_distinct_reviewers_by_year(processed(spark, tables_dir))
 
 
+def vote_anomalies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakeward.operators.monitoring import vote_anomalies_by_year as anomalies
+
+    return anomalies(processed(spark, tables_dir))
+
+
+def zone_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and row share per ReviewYear folder of a freshly written processed zone."""
+    from lakeward.operators.monitoring import zone_partition_report as report
+
+    run = new_run_dir(spark, "zone-report")
+    _cleaned_zone(spark, tables_dir, run)
+    return report(readers.read_processed_zone(spark, f"{run}/processed"))
+
+
 # Row-level transforms
 
 

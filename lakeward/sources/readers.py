@@ -90,9 +90,19 @@ def landing_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_landed_csv(spark, root, REVIEW_TEXT_SCHEMA, file_info=True).drop("landed_at")
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and inferred types, in Spark's default dialect."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+def csv_scan_inferred(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
+    """CSV with a header and inferred types, in Spark's default dialect.
+
+    The default dialect has no doubled-quote escape and no multi-line fields,
+    so records holding them split into shifted columns; profiling a file this
+    way shows that damage rather than hiding it.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("recursiveFileLookup", recursive)
+        .csv(path)
+    )
 
 
 def json_scan(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
