@@ -44,6 +44,7 @@ def test_lenient_cast_of_integers_is_identity(spark):
 
 
 def _reviews(spark, rows):
+    """Review rows made up by each test."""
     return spark.createDataFrame(
         rows,
         "Id bigint, ProductId string, UserId string, ProfileName string, HelpfulnessNumerator int, "
@@ -99,6 +100,7 @@ def test_score_band_cases(spark):
 
 
 def test_salted_hash_vectors(spark):
+    # Made-up reviewer ids.
     df = spark.createDataFrame([("U001",), ("",), (None,), ("u001",)], "u string")
     got = [r.h for r in df.select(salted_hash("u", TEST_SALT).alias("h")).collect()]
     assert got[0] == "2d94a977e618296c66960e28f3b5a7f7a8613d2ff5e8574c9cd43c51b0b1a0a2"
@@ -110,6 +112,7 @@ def test_salted_hash_vectors(spark):
 
 
 def test_masking_redacts_and_hides_salt_from_plans(spark):
+    # Made-up reviews with a personal name.
     rows = [(1, "p", "U001", "Alice", 1, 1, 5, 0, "Alice says", "t"), (2, "p", None, None, 0, 0, 3, 0, "s", "t")]
     masked = mask_personal_fields(_reviews(spark, rows), TEST_SALT)
     out = {r.Id: r for r in masked.collect()}

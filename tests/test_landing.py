@@ -9,6 +9,8 @@ from lakeward.sources import landing
 
 from .conftest import multiset, reference
 
+# Landed records in these tests are made up: short review lines, headers with
+# quotes, byte-order marks, swapped names and carriage returns.
 RECORD_SCHEMA = "file_name string, landed_at timestamp, record_no int, record string"
 
 
