@@ -95,6 +95,40 @@ def column_map(records: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) ->
     )
 
 
+def landing_copy_files(
+    spark, landing_root: str, raw_path: str, log_path: str, columns: tuple[str, ...] = REVIEW_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """Copy every landed file under ``landing_root`` (any depth, folder names
+    add no columns) to the raw zone, mapping columns by each file's header.
+
+    Records whose field count is not ``len(columns)`` are skipped and logged
+    with their file name as Parquet under ``log_path``; the kept rows are
+    written with write_landing_text under ``raw_path``. Returns (kept rows
+    read back from the raw zone, skip log read back).
+    """
+    from lakeward.sources.readers import CORRUPT_COLUMN, attach_headers, read_landed_text
+
+    n = len(columns)
+    parsed = read_landed_text(spark, landing_root, n).persist()
+    rows = attach_headers(parsed, n)
+    fields = F.array(*[F.col(f"f{i}") for i in range(n)])
+    kept = rows.filter(F.col(CORRUPT_COLUMN).isNull()).select(
+        *[
+            F.when(F.array_position("header", c.lower()) > 0, F.element_at(fields, F.array_position("header", c.lower()).cast("int"))).alias(c)
+            for c in columns
+        ]
+    )
+    skipped = rows.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
+        "file_name", F.col(CORRUPT_COLUMN).alias("record")
+    )
+    try:
+        write_landing_text(kept, raw_path, columns)
+        skipped.write.mode("overwrite").parquet(log_path)
+    finally:
+        parsed.unpersist()
+    return read_landing_text(spark, raw_path, columns), spark.read.parquet(log_path)
+
+
 def landing_copy(records: DataFrame, raw_path: str, log_path: str) -> tuple[DataFrame, DataFrame]:
     """Copy landed records to the raw zone as quoted text; log skipped records.
 

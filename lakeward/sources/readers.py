@@ -150,3 +150,44 @@ def scan_by_format(spark: SparkSession, path: str, file_format: str = "csv") ->
     if file_format == "json":
         return json_scan(spark, path)
     return parquet_scan(spark, path)
+
+
+def read_landed_text(spark: SparkSession, root: str, n_fields: int = 10) -> DataFrame:
+    """Landed CSV files as text rows, headers included, in file order.
+
+    Returns file_name, _row (increasing in file order within a file),
+    f0..f{n-1} (fields as text) and _corrupt_record (the raw text of a record
+    whose field count is wrong). A multi-line file is never split, so its rows
+    stay in one scan partition in file order, and its header is the row with
+    the smallest _row.
+    """
+    fields = [T.StructField(f"f{i}", T.StringType()) for i in range(n_fields)]
+    schema = T.StructType(fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return (
+        _landed_csv_reader(spark, schema, header=False)
+        .csv(root)
+        .select(
+            relative_file_name(root).alias("file_name"),
+            F.monotonically_increasing_id().alias("_row"),
+            *[f.name for f in schema.fields],
+        )
+    )
+
+
+def attach_headers(rows: DataFrame, n_fields: int = 10) -> DataFrame:
+    """Data rows of read_landed_text, each with its file's header names.
+
+    header holds the names lower-cased, without a byte-order mark. The
+    per-file header table has one row per file; adaptive execution broadcasts
+    it when its measured size is small and shuffles otherwise.
+    """
+    first = rows.groupBy("file_name").agg(F.min("_row").alias("_header_row"))
+    names = F.array(*[F.lower(F.regexp_replace(F.col(f"f{i}"), "^\ufeff", "")) for i in range(n_fields)])
+    headers = rows.join(first.withColumnRenamed("_header_row", "_row"), ["file_name", "_row"]).select(
+        "file_name", F.col("_row").alias("_header_row"), names.alias("header")
+    )
+    return (
+        rows.join(headers, "file_name")
+        .filter(F.col("_row") != F.col("_header_row"))
+        .drop("_row", "_header_row")
+    )

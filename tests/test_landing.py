@@ -109,3 +109,22 @@ def test_landing_copy_writes_txt_and_log(spark, sf001, tmp_dir):
     assert log.count() == landing.skip_log(records).count()
     data = landing.data_records(records).count()
     assert kept.count() + log.count() == data
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_file_landing_copy_equals_record_level_copy(spark, request, folder, tmp_dir):
+    from .files import write_from_records
+
+    path = request.getfixturevalue(folder)
+    pdf = pq.read_table(f"{path}/review_files.parquet").to_pandas()
+    root = write_from_records(f"{tmp_dir}/landed", pdf)
+    kept, log = landing.landing_copy_files(spark, root, f"{tmp_dir}/raw", f"{tmp_dir}/q/skipped")
+    records = spark.read.parquet(f"{path}/review_files.parquet")
+    norm = lambda v: v.replace("\r\n", "\n") if isinstance(v, str) else v
+    assert multiset([tuple(norm(x) for x in r) for r in kept.collect()]) == multiset(
+        [tuple(norm(x) for x in r) for r in landing.column_map(records).collect()]
+    )
+    want_log = [(r.file_name, r.record.rstrip("\r")) for r in landing.skip_log(records).collect()]
+    assert multiset(log.collect()) == multiset(want_log)
+    files = [f for f in __import__("os").listdir(f"{tmp_dir}/raw") if f.endswith(".txt")]
+    assert files
