@@ -1,9 +1,7 @@
-import os
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakeward.operators.quality import RowLossGateError
 from lakeward.plans import cleaning, curation, landed, serving

@@ -1,7 +1,5 @@
 import datetime
 
-import pytest
-from pyspark.sql import functions as F
 
 from lakeward.functions import (
     derive_review_features,

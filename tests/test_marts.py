@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lakeward.operators import marts
 from lakeward.plans.cleaning import processed_reviews

@@ -1,7 +1,6 @@
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakeward.operators import monitoring
 from lakeward.plans import cleaning

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lakeward.operators import quality
 from lakeward.operators.quality import RowLossGateError, enforce_gate, gate_passes

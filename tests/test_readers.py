@@ -10,7 +10,7 @@ from lakeward.schema import REVIEW_COLUMNS
 from lakeward.sources import readers, sinks
 
 from .conftest import multiset
-from .files import HEADER, write_from_records, write_landed
+from .files import write_from_records, write_landed
 
 DIRTY_SCHEMA = T.StructType(
     [
