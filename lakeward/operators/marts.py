@@ -142,12 +142,12 @@ def _per_key(processed: DataFrame, key: str, count_col: str) -> DataFrame:
 def _with_overall(per_key: DataFrame, processed: DataFrame) -> DataFrame:
     """Attach the overall mean score of ``processed`` to every per-key row.
 
-    The overall side is a global aggregate: each task folds its rows into one
-    partial, so it costs a scan of the Score column and no shuffle, and its
-    result is exactly one row, which is broadcast.
+    The overall mean is a scalar subquery: a global aggregate whose tasks each
+    fold their rows into one partial, so it costs a scan of the Score column
+    and no shuffle, and its single value is inlined into the outer plan.
     """
-    overall = processed.agg(F.avg("Score").alias("_overall"))
-    return per_key.crossJoin(F.broadcast(overall))
+    overall = processed.agg(F.avg("Score"))
+    return per_key.withColumn("_overall", overall.scalar())
 
 
 def _cohort(processed: DataFrame, key: str, count_col: str, min_reviews: int) -> DataFrame:

@@ -13,15 +13,15 @@ def zone_partition_report(zone: DataFrame, column: str = "ReviewYear") -> DataFr
 
     ``zone`` is a file-based read of the zone. Rows and files are counted in
     one grouped aggregate (files by distinct path per partition value, a small
-    set); the total is a one-row global aggregate of that result.
+    set); the total is a scalar subquery over that result.
     """
     per = zone.groupBy(column).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).alias("files"),
     )
-    total = per.agg(F.sum("rows").alias("_total"))
+    total = per.agg(F.sum("rows")).scalar()
     return (
-        per.crossJoin(F.broadcast(total))
+        per.withColumn("_total", total)
         .select(
             column,
             F.col("rows").cast("bigint").alias("rows"),

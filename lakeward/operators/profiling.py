@@ -128,8 +128,9 @@ def profile_dataset(
     """The whole profile as one row.
 
     Three aggregations, each over only the columns it needs: a wide global
-    aggregate (rows, NULLs per column, time bounds), distinct keys, and the
-    score histogram. Their one-row results are joined.
+    aggregate (rows, NULLs per column, time bounds), and as scalar subqueries
+    the distinct keys and the score histogram. The histogram holds one entry
+    per distinct score value, a small set for a rating column.
 
     input_path, format, profiled_at_utc, row_count, column_count, schema,
     null_counts, duplicate_id_count, score_distribution, time_range and
@@ -143,7 +144,7 @@ def profile_dataset(
         aggs += [F.min(t).alias("_tmin"), F.max(t).alias("_tmax")]
     wide = df.agg(*aggs)
     if key in cols:
-        wide = wide.crossJoin(_key_counts(df, key).select("_distinct_keys"))
+        wide = wide.withColumn("_distinct_keys", _key_counts(df, key).select("_distinct_keys").scalar())
 
     if score in cols:
         hist = (
@@ -151,12 +152,11 @@ def profile_dataset(
             .filter(F.col("k").isNotNull())
             .groupBy("k")
             .agg(F.count(F.lit(1)).alias("v"))
-            .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("k", "v")))).alias("score_distribution"))
+            .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("k", "v")))))
         )
+        histogram = hist.scalar()
     else:
-        hist = df.sparkSession.range(1).select(
-            F.create_map().cast("map<int,bigint>").alias("score_distribution")
-        )
+        histogram = F.create_map()
 
     schema_col = F.array(
         *[
@@ -188,7 +188,7 @@ def profile_dataset(
             "struct<min_epoch:bigint,max_epoch:bigint,min_date:string,max_date:string>"
         )
     pii = pii_column_names(df)
-    return wide.crossJoin(hist).select(
+    return wide.select(
         F.lit(input_path).alias("input_path"),
         F.lit(file_format).alias("format"),
         F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("profiled_at_utc"),
@@ -197,7 +197,7 @@ def profile_dataset(
         schema_col.alias("schema"),
         null_map.alias("null_counts"),
         dup.alias("duplicate_id_count"),
-        F.col("score_distribution").cast("map<int,bigint>").alias("score_distribution"),
+        histogram.cast("map<int,bigint>").alias("score_distribution"),
         time_range.alias("time_range"),
         F.array(*[F.lit(c) for c in pii]).cast("array<string>").alias("candidate_pii_columns"),
     )

@@ -55,8 +55,8 @@ def test_dedup_limits_copies_before_the_shuffle(spark, sf01):
 def test_cohort_reads_the_cleaned_rows_once(spark, sf01):
     p = cleaning.processed_reviews(spark.read.parquet(f"{sf01}/reviews.parquet"), TEST_SALT)
     plan = _executed(marts.top_reviewer_cohort(p))
-    assert "ReusedExchange" in plan
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "ReusedExchange" in plan and "Subquery" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_no_python_evaluation_in_jobs(spark, sf01, zone):
