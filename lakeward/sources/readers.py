@@ -38,11 +38,16 @@ def _landed_csv_reader(spark: SparkSession, schema: T.StructType, header: bool =
 
 
 def relative_file_name(root: str) -> Column:
-    """The path of the current row's file below ``root``."""
+    """The path of the current row's file below ``root``.
+
+    The file path Spark reports is a percent-encoded URI; it is decoded
+    (keeping a literal '+') before the root is cut off.
+    """
     marker = root.rstrip("/")
     if marker.startswith("file:"):
         marker = "/" + marker[len("file:"):].lstrip("/")
-    return F.regexp_extract(F.col("_metadata.file_path"), r"\Q" + marker + r"/\E(.*)$", 1)
+    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    return F.regexp_extract(decoded, r"\Q" + marker + r"/\E(.*)$", 1)
 
 
 def with_file_info(df: DataFrame, root: str) -> DataFrame:

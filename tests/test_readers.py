@@ -146,3 +146,10 @@ def test_parquet_sinks_replace_contents(spark, tmp_dir):
     assert sinks.write_parquet(a, f"{tmp_dir}/m") == 2
     sinks.write_parquet(b, f"{tmp_dir}/m")
     assert spark.read.parquet(f"{tmp_dir}/m").count() == 1
+
+
+def test_file_names_with_spaces_percent_and_plus(spark, tmp_dir):
+    root = f"{tmp_dir}/land ing+x"
+    write_landed(root, {"a b%c/f 1+2.csv": ("2012-11-01T00:00:00", ["k,who,n,txt", "1,a,2,t"])})
+    rows = readers.read_landed_csv(spark, root, DIRTY_SCHEMA, file_info=True).collect()
+    assert [r.file_name for r in rows] == ["a b%c/f 1+2.csv"]
