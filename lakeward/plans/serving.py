@@ -32,8 +32,9 @@ def register_external_tables(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in MART_NAMES:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    root = curated_root.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
     for stmt in _statements(_sql("create_tables.sql")):
-        spark.sql(stmt.format(database=database, root=curated_root.rstrip("/")))
+        spark.sql(stmt.format(database=database, root=root))
     rows = []
     for name in MART_NAMES:
         for pos, f in enumerate(spark.table(f"{database}.{name}").schema.fields, start=1):

@@ -80,10 +80,12 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _curated_and_registered(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Clean, curate and register the marts in a database of this run's own."""
     run = new_run_dir(spark, "serve")
+    database = "lakeward_" + run.rsplit("-", 1)[-1]
     _cleaned_zone(spark, tables_dir, run)
     curation.run_curation(spark, f"{run}/processed", f"{run}/curated")
-    return run, serving.register_external_tables(spark, f"{run}/curated")
+    return database, serving.register_external_tables(spark, f"{run}/curated", database)
 
 
 def external_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,18 +94,15 @@ def external_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _curated_and_registered(spark, tables_dir)
-    return serving.sql_yearly_trends(spark)
+    return serving.sql_yearly_trends(spark, _curated_and_registered(spark, tables_dir)[0])
 
 
 def sql_helpfulness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _curated_and_registered(spark, tables_dir)
-    return serving.sql_helpfulness(spark)
+    return serving.sql_helpfulness(spark, _curated_and_registered(spark, tables_dir)[0])
 
 
 def sql_top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _curated_and_registered(spark, tables_dir)
-    return serving.sql_top_reviewers(spark)
+    return serving.sql_top_reviewers(spark, _curated_and_registered(spark, tables_dir)[0])
 
 
 # Marts over the cleaned reviews
