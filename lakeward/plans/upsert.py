@@ -74,12 +74,18 @@ def merge_by_id(
     stored = _stored(spark, zone_path)
 
     keys_u = updates.select("Id", F.col(SOURCE_LANDED_AT).alias("u_at"), F.col(PARTITION_COLUMN).alias("u_year"))
-    keys_s = stored.select("Id", F.col(SOURCE_LANDED_AT).alias("s_at"), F.col(PARTITION_COLUMN).alias("s_year"), F.lit(True).alias("s_present"))
-    winners = (
-        keys_u.join(keys_s, "Id", "left")
-        .filter(F.col("s_present").isNull() | F.col("s_at").isNull() | (F.col("u_at") >= F.col("s_at")))
-        .select("Id", "u_year", "s_year", "s_present")
-    ).checkpoint()
+    keys_s = stored.select("Id", F.col(SOURCE_LANDED_AT).alias("s_at"), F.col(PARTITION_COLUMN).alias("s_year"))
+    # Every join below has a side no larger than the incoming batch, so the
+    # stored zone's keys are scanned and probed but never shuffled when that
+    # side is small enough for adaptive execution to broadcast.
+    matched = keys_s.join(keys_u, "Id")
+    replacing = matched.filter(F.col("s_at").isNull() | (F.col("u_at") >= F.col("s_at"))).select(
+        "Id", "u_year", "s_year", F.lit(True).alias("s_present")
+    )
+    inserting = keys_u.join(matched.select("Id"), "Id", "left_anti").select(
+        "Id", "u_year", F.lit(None).cast("int").alias("s_year"), F.lit(None).cast("boolean").alias("s_present")
+    )
+    winners = replacing.unionByName(inserting).checkpoint()
     # Years are calendar values, a small bounded set.
     years = winners.select(F.col("u_year").alias("y")).unionByName(
         winners.filter(F.col("s_present")).select(F.col("s_year").alias("y"))
