@@ -8,7 +8,7 @@ so one product or reviewer holding a tenth of all rows costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.schema import COHORT_MIN_REVIEWS
@@ -180,6 +180,37 @@ def top_product_cohort(processed: DataFrame, min_reviews: int = COHORT_MIN_REVIE
     return _cohort(processed, "ProductId", "*", min_reviews)
 
 
+def score_mix_by_year(processed: DataFrame) -> DataFrame:
+    """Per (ReviewYear, Score): reviews and their share of the year's reviews.
+
+    The share divides by a per-year total taken with a window over the
+    already aggregated (year, score) rows, a few per year.
+    """
+    per = processed.groupBy("ReviewYear", "Score").agg(F.count(F.lit(1)).alias("Reviews"))
+    year_total = F.sum("Reviews").over(Window.partitionBy("ReviewYear"))
+    return per.withColumn(
+        "YearShare", F.round(F.try_divide(F.col("Reviews").cast("double"), year_total.cast("double")), 4)
+    ).orderBy("ReviewYear", "Score")
+
+
+def product_review_span(processed: DataFrame) -> DataFrame:
+    """Per product: reviews, first and last review date, and the days between.
+
+    Products without any dated review keep NULL dates. Partial aggregation
+    runs map-side, so a product holding a tenth of all rows is not a hot task.
+    """
+    return (
+        processed.groupBy("ProductId")
+        .agg(
+            F.count(F.lit(1)).alias("Reviews"),
+            F.min("ReviewDate").alias("FirstReview"),
+            F.max("ReviewDate").alias("LastReview"),
+        )
+        .withColumn("SpanDays", F.datediff("LastReview", "FirstReview"))
+        .orderBy(F.desc("Reviews"), F.asc_nulls_first("ProductId"))
+    )
+
+
 def top_k(cohort: DataFrame, k: int = 10, by: str = "ReviewCount", tie_break: str = "UserId") -> DataFrame:
     """The first ``k`` rows by descending ``by``; ties broken by ``tie_break``."""
     return cohort.orderBy(F.desc(by), F.asc_nulls_first(tie_break)).limit(k)
@@ -290,3 +321,18 @@ HEAVY_VS_CASUAL_REVIEWERS_SQL = (
     "SELECT segment, CAST(reviewers AS BIGINT) AS Reviewers, CAST(reviews AS BIGINT) AS Reviews, "
     "r AS AvgScore, round(r - overall, 2) + 0.0 AS VsOverallAvg FROM seg CROSS JOIN o ORDER BY segment"
 )
+
+SCORE_MIX_BY_YEAR_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT ReviewYear, Score, CAST(n AS BIGINT) AS Reviews, "
+    "round(CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY ReviewYear), 4) AS YearShare "
+    "FROM (SELECT ReviewYear, Score, count(*) AS n FROM P GROUP BY ReviewYear, Score) AS g "
+    "ORDER BY ReviewYear NULLS FIRST, Score"
+)
+
+PRODUCT_REVIEW_SPAN_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT ProductId, CAST(count(*) AS BIGINT) AS Reviews, min(ReviewDate) AS FirstReview, "
+    "max(ReviewDate) AS LastReview, CAST(max(ReviewDate) - min(ReviewDate) AS INTEGER) AS SpanDays "
+    "FROM P GROUP BY ProductId"
+)

@@ -152,6 +152,14 @@ def approx_distinct_reviewers_by_year(spark: SparkSession, tables_dir: str) -> D
     return marts.approx_distinct_reviewers_by_year(processed(spark, tables_dir))
 
 
+def score_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.score_mix_by_year(processed(spark, tables_dir))
+
+
+def product_review_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.product_review_span(processed(spark, tables_dir))
+
+
 def vote_anomalies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lakeward.operators.monitoring import vote_anomalies_by_year as anomalies
 

@@ -21,6 +21,8 @@ P_SCHEMA = "Id bigint, UserId string, ProductId string, Score int, ReviewYear in
         ("top_reviewer_cohort", marts.TOP_REVIEWER_COHORT_SQL),
         ("top_product_cohort", marts.TOP_PRODUCT_COHORT_SQL),
         ("heavy_vs_casual_reviewers", marts.HEAVY_VS_CASUAL_REVIEWERS_SQL),
+        ("score_mix_by_year", marts.SCORE_MIX_BY_YEAR_SQL),
+        ("product_review_span", marts.PRODUCT_REVIEW_SPAN_SQL),
     ],
 )
 def test_marts_match_reference_sql(spark, request, folder, op, sql):
