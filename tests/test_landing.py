@@ -64,7 +64,7 @@ def test_skip_log_keeps_record_text(spark):
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("op,sql", [("skip_log", landing.SKIP_LOG_SQL), ("header_check", landing.HEADER_CHECK_SQL)])
-def test_landing_checks_match_reference_sql(spark, request, folder, op, sql):
+def test_landing_reports_match_reference_sql(spark, request, folder, op, sql):
     path = request.getfixturevalue(folder)
     out = getattr(landing, op)(spark.read.parquet(f"{path}/review_files.parquet")).collect()
     assert multiset(out) == multiset(reference(path, sql))
