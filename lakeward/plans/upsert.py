@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -98,16 +98,18 @@ def merge_by_id(
         in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
 
     ids = winners.select("Id")
-    kept = stored.filter(in_touched).join(ids, "Id", "left_anti")
-    new = updates.join(ids, "Id", "left_semi")
+    kept = stored.filter(in_touched).join(ids, "Id", "left_anti").withColumn("_won", F.lit(False))
+    new = updates.join(ids, "Id", "left_semi").withColumn("_won", F.lit(True))
     content = kept.unionByName(new).checkpoint()
-    n = content.count()
+    obs = Observation("merge")
     (
-        content.write.mode("overwrite")
+        content.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_won")).alias("won"))
+        .drop("_won")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(zone_path)
     )
-    won = ids.count()
+    n, won = int(obs.get["rows"]), int(obs.get["won"])
     log.info("merged %d winning rows; rewrote %d rows in %d year partitions", won, n, len(touched))
     return {"winners": won, "rewritten": n, "years": len(touched)}
