@@ -1,8 +1,8 @@
 """Raw reviews to the processed zone.
 
-Order of work: typed rows are flagged once and kept (memory and disk); one
-global aggregate gives the raw, valid and per-column NULL counts; rejected
-rows are written to quarantine unmasked; the row-loss gate runs; only then are
+Order of work: typed rows are flagged once and kept (memory and disk);
+rejected rows are written to quarantine unmasked, and the same pass observes
+the raw, valid and per-column NULL counts; the row-loss gate runs; only then are
 valid rows deduplicated by Id, masked, given derived columns and written to
 the processed zone, partitioned by ReviewYear. A failed gate leaves the
 processed zone untouched. The input is parsed once.
@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeward.functions.features import derive_review_features
@@ -47,23 +47,30 @@ def process_valid(valid: DataFrame, salt: str) -> DataFrame:
     return derive_review_features(mask_personal_fields(deduped, salt)).select(*PROCESSED_COLUMNS)
 
 
-def count_stages(flagged: DataFrame) -> CleaningCounts:
-    """Raw, valid and per-column NULL counts in one global aggregate."""
-    row = flagged.agg(
+def _stage_metrics() -> list:
+    return [
         F.count(F.lit(1)).alias("raw"),
         F.count_if(~F.col("_rejected")).alias("valid"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REVIEW_COLUMNS],
-    ).first()
+    ]
+
+
+def _counts_from(row) -> CleaningCounts:
     counts = CleaningCounts(
-        raw=row["raw"],
-        valid=row["valid"],
-        quarantined=row["raw"] - row["valid"],
-        null_counts={c: row[f"null_{c}"] for c in REVIEW_COLUMNS},
+        raw=int(row["raw"]),
+        valid=int(row["valid"]),
+        quarantined=int(row["raw"]) - int(row["valid"]),
+        null_counts={c: int(row[f"null_{c}"]) for c in REVIEW_COLUMNS},
     )
     log.info("null counts per column: %s", counts.null_counts)
     return counts
 
 
+def count_stages(flagged: DataFrame) -> CleaningCounts:
+    """Raw, valid and per-column NULL counts in one global aggregate."""
+    return _counts_from(flagged.agg(*_stage_metrics()).first())
+
+
 def processed_reviews(
     raw: DataFrame, salt: str, min_retained: float = DEFAULT_MIN_RETAINED
 ) -> DataFrame:
@@ -107,10 +114,11 @@ def run_cleaning(
     if persist_input:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = count_stages(flagged)
-        written_rejects = write_quarantine(
-            flagged.filter(F.col("_rejected")).drop("_rejected"), quarantine_root
-        )
+        # The quarantine write reads every row, so the stage counts ride on it.
+        stages = Observation("stages")
+        observed = flagged.observe(stages, *_stage_metrics())
+        written_rejects = write_quarantine(observed.filter(F.col("_rejected")).drop("_rejected"), quarantine_root)
+        counts = _counts_from(stages.get)
         log.info("quarantined %d rows to %s", written_rejects, quarantine_root)
         enforce_gate(counts.raw, counts.valid, min_retained)
         log.info("row-loss gate passed: %d valid of %d raw", counts.valid, counts.raw)
