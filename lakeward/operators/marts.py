@@ -211,6 +211,25 @@ def product_review_span(processed: DataFrame) -> DataFrame:
     )
 
 
+def review_length_by_score(processed: DataFrame) -> DataFrame:
+    """Per Score: reviews, mean and longest text length in characters, and empty texts.
+
+    Lengths count characters of the whole text. NULL texts count as reviews
+    but not in the length measures.
+    """
+    n = F.length("Text")
+    return (
+        processed.groupBy("Score")
+        .agg(
+            F.count(F.lit(1)).alias("Reviews"),
+            F.round(F.avg(n), 2).alias("AvgTextLength"),
+            F.max(n).alias("MaxTextLength"),
+            F.count_if(F.col("Text") == "").alias("EmptyTexts"),
+        )
+        .orderBy("Score")
+    )
+
+
 def top_k(cohort: DataFrame, k: int = 10, by: str = "ReviewCount", tie_break: str = "UserId") -> DataFrame:
     """The first ``k`` rows by descending ``by``; ties broken by ``tie_break``."""
     return cohort.orderBy(F.desc(by), F.asc_nulls_first(tie_break)).limit(k)
@@ -336,3 +355,11 @@ PRODUCT_REVIEW_SPAN_SQL = (
     "max(ReviewDate) AS LastReview, CAST(max(ReviewDate) - min(ReviewDate) AS INTEGER) AS SpanDays "
     "FROM P GROUP BY ProductId"
 )
+
+REVIEW_LENGTH_BY_SCORE_SQL = (
+    "WITH P AS ({processed}) "
+    "SELECT Score, CAST(count(*) AS BIGINT) AS Reviews, "
+    + _round_mean_2("sum(length(Text))", "count(Text)")
+    + " AS AvgTextLength, CAST(max(length(Text)) AS INTEGER) AS MaxTextLength, "
+    "CAST(count(*) FILTER (WHERE Text = '') AS BIGINT) AS EmptyTexts FROM P GROUP BY Score ORDER BY Score"
+)

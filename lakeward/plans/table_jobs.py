@@ -156,6 +156,10 @@ def score_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.score_mix_by_year(processed(spark, tables_dir))
 
 
+def review_length_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.review_length_by_score(processed(spark, tables_dir))
+
+
 def product_review_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.product_review_span(processed(spark, tables_dir))
 

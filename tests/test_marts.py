@@ -23,6 +23,7 @@ P_SCHEMA = "Id bigint, UserId string, ProductId string, Score int, ReviewYear in
         ("heavy_vs_casual_reviewers", marts.HEAVY_VS_CASUAL_REVIEWERS_SQL),
         ("score_mix_by_year", marts.SCORE_MIX_BY_YEAR_SQL),
         ("product_review_span", marts.PRODUCT_REVIEW_SPAN_SQL),
+        ("review_length_by_score", marts.REVIEW_LENGTH_BY_SCORE_SQL),
     ],
 )
 def test_marts_match_reference_sql(spark, request, folder, op, sql):
