@@ -1,10 +1,12 @@
-"""The landing copy, at record level.
+"""The landing copy: landed delimited files to the raw zone.
 
-A landed file is a header record followed by data records. When the landing
-capture keeps one row per record (file_name, landed_at, record_no, record),
-these operators parse each record on its own with Spark's CSV parser, so the
-work spreads over all records rather than one task per file, and record
-numbers and exact record text stay available for logs.
+A landed file is a header record followed by data records. ``landing_copy_files``
+reads the files themselves (any depth, no partition columns), mapping each
+file's columns by its own header. When the landing capture also keeps one row
+per record (file_name, landed_at, record_no, record), the record-level
+operators parse each record on its own with Spark's CSV parser, so the work
+spreads over all records rather than one task per file, and record numbers
+and exact record text stay available for logs.
 
 Fields split on commas outside double quotes; ``""`` inside quotes is a quote;
 a record-ending carriage return and a leading byte-order mark are dropped; an
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators.quality import csv_field_count
 from lakeward.schema import REVIEW_COLUMNS
+from lakeward.sources.readers import CORRUPT_COLUMN, attach_headers, read_landed_text
 from lakeward.sources.sinks import read_landing_text, write_landing_text
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -106,18 +109,16 @@ def landing_copy_files(
     written with write_landing_text under ``raw_path``. Returns (kept rows
     read back from the raw zone, skip log read back).
     """
-    from lakeward.sources.readers import CORRUPT_COLUMN, attach_headers, read_landed_text
-
     n = len(columns)
     parsed = read_landed_text(spark, landing_root, n).persist()
     rows = attach_headers(parsed, n)
     fields = F.array(*[F.col(f"f{i}") for i in range(n)])
-    kept = rows.filter(F.col(CORRUPT_COLUMN).isNull()).select(
-        *[
-            F.when(F.array_position("header", c.lower()) > 0, F.element_at(fields, F.array_position("header", c.lower()).cast("int"))).alias(c)
-            for c in columns
-        ]
-    )
+
+    def by_name(c: str) -> Column:
+        pos = F.array_position("header", c.lower()).cast("int")
+        return F.when(pos > 0, F.element_at(fields, pos)).alias(c)
+
+    kept = rows.filter(F.col(CORRUPT_COLUMN).isNull()).select(*[by_name(c) for c in columns])
     skipped = rows.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
         "file_name", F.col(CORRUPT_COLUMN).alias("record")
     )
