@@ -10,3 +10,17 @@ def test_profile_command_writes_one_json_document(spark, sf001, tmp_dir, monkeyp
     text = "".join(open(f"{tmp_dir}/p/{f}").read() for f in parts)
     doc = json.loads(text)
     assert doc["format"] == "parquet" and doc["column_count"] == 10
+
+
+def test_refresh_curate_and_merge_commands(spark, sf001, tmp_dir, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from .files import write_from_records
+
+    monkeypatch.setenv("LAKEWARD_MASKING_SALT", "made-up-salt")
+    root = write_from_records(f"{tmp_dir}/landed", pq.read_table(f"{sf001}/review_files.parquet").to_pandas())
+    assert main(["refresh", "--landing", root, "--lake", f"{tmp_dir}/lake", "--database", "lakeward_cli"]) == 0
+    assert spark.table("lakeward_cli.yearly_review_trends").count() > 0
+    assert main(["curate", "--processed", f"{tmp_dir}/lake/processed", "--curated", f"{tmp_dir}/c2"]) == 0
+    assert main(["merge", "--landing", root, "--processed", f"{tmp_dir}/m", "--quarantine", f"{tmp_dir}/mq"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/m").select("Id").distinct().count() == spark.read.parquet(f"{tmp_dir}/m").count()

@@ -71,3 +71,44 @@ def test_yearly_totals_sum_to_processed_rows(spark, sf01):
     total = sum(r.TotalReviews for r in marts.yearly_review_trends(p).collect())
     monthly = sum(r.TotalReviews for r in marts.monthly_review_trends(p).collect())
     assert total == monthly == p.count()
+
+
+# Made-up review rows: small value pools so ids repeat and copies differ slightly.
+review_row = st.tuples(
+    st.one_of(st.none(), st.integers(1, 6)),
+    st.sampled_from(["B1", "B2", None]),
+    st.sampled_from(["U1", "U2", "u1", "", None]),
+    st.sampled_from(["Ann", "Bo, Jr", None]),
+    st.one_of(st.none(), st.integers(0, 3)),
+    st.one_of(st.none(), st.integers(0, 3)),
+    st.one_of(st.none(), st.sampled_from([-1, 0, 1, 3, 4, 5, 69])),
+    st.one_of(st.none(), st.sampled_from([0, 946684800, 1325376000, 2147483648, 4102444800, -86401])),
+    st.sampled_from(["ok", "ok ", None]),
+    st.sampled_from(["t", "t\n", 'say "x"', ""]),
+)
+
+
+@SLOW
+@given(st.lists(review_row, min_size=0, max_size=40))
+def test_cleaning_matches_sql_on_random_rows(spark, rows):
+    import duckdb
+
+    from lakeward.operators.quality import RowLossGateError
+    from lakeward.plans.cleaning import PROCESSED_REVIEWS_SQL
+
+    from .conftest import multiset
+    from .test_quality import SCHEMA
+
+    df = spark.createDataFrame(rows, SCHEMA)
+    valid = sum(1 for r in rows if r[0] is not None and r[6] is not None)
+    if valid < len(rows) * 0.5:
+        try:
+            processed_reviews(df, TEST_SALT)
+        except RowLossGateError:
+            return
+        raise AssertionError("gate should have failed")
+    got = processed_reviews(df.repartition(3), TEST_SALT).collect()
+    con = duckdb.connect()
+    con.register("reviews", df.toArrow())
+    want = con.execute(PROCESSED_REVIEWS_SQL.replace("{salt}", TEST_SALT)).fetchall()
+    assert multiset(got) == multiset(want)
