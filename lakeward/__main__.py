@@ -1,10 +1,12 @@
 """Command-line entry point for the lake jobs.
 
-    spark-submit -m lakeward refresh  --landing PATH --lake PATH [--database NAME]
-    spark-submit -m lakeward clean    --landing PATH --processed PATH --quarantine PATH
-    spark-submit -m lakeward curate   --processed PATH --curated PATH [--database NAME]
-    spark-submit -m lakeward merge    --landing PATH --processed PATH --quarantine PATH
-    spark-submit -m lakeward profile  --input PATH --format csv|json|parquet --output PATH
+    python -m lakeward refresh  --landing PATH --lake PATH [--database NAME]
+    python -m lakeward clean    --landing PATH --processed PATH --quarantine PATH
+    python -m lakeward curate   --processed PATH --curated PATH [--database NAME]
+    python -m lakeward merge    --landing PATH --processed PATH --quarantine PATH
+    python -m lakeward profile  --input PATH --format csv|json|parquet --output PATH
+
+On a cluster, pass this file to spark-submit with the same arguments.
 
 The masking salt is read from the session conf or the environment
 (lakeward.secrets); it is never a command-line argument.
