@@ -105,3 +105,15 @@ def test_stream_quarantine_monitor_equals_batch(spark, sf001, tmp_dir):
     ingest.start_quarantine_monitor(*args).awaitTermination()
     batch = quarantine_rate_by_file(readers.read_landed_csv(spark, root, file_info=True, keep_corrupt=True)).collect()
     assert multiset(spark.read.parquet(f"{tmp_dir}/report").collect()) == multiset(batch)
+
+
+def test_upsert_stream_equals_batch_merge_and_survives_replay(spark, tmp_dir):
+    root = write_landed(f"{tmp_dir}/landed", FILES)
+    ingest.start_upsert_stream(spark, root, f"{tmp_dir}/s", f"{tmp_dir}/sq", f"{tmp_dir}/ck", TEST_SALT).awaitTermination()
+    upsert.merge_by_id(spark, _typed(spark, root), f"{tmp_dir}/b", f"{tmp_dir}/bq", TEST_SALT)
+    streamed = multiset(cleaning.read_processed(spark, f"{tmp_dir}/s").collect())
+    assert streamed == multiset(cleaning.read_processed(spark, f"{tmp_dir}/b").collect())
+    # Re-applying every file, as a replay would, changes nothing.
+    upsert.merge_by_id(spark, _typed(spark, root), f"{tmp_dir}/s", f"{tmp_dir}/sq", TEST_SALT)
+    assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/s").collect()) == streamed
+    assert {r.Id: r.HelpfulnessDenominator for r in cleaning.read_processed(spark, f"{tmp_dir}/s").collect()}[2] == 1
