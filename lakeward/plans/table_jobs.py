@@ -259,9 +259,11 @@ def parquet_sink_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the yearly mart to its folder and read it back."""
+    """Write the yearly mart over an older copy of its folder and read it back."""
     run = new_run_dir(spark, "mart")
-    sinks.write_parquet(marts.yearly_review_trends(processed(spark, tables_dir)), f"{run}/{YEARLY_MART}")
+    mart = marts.yearly_review_trends(processed(spark, tables_dir))
+    sinks.write_parquet(mart.limit(1), f"{run}/{YEARLY_MART}")
+    sinks.write_parquet(mart, f"{run}/{YEARLY_MART}")
     return spark.read.parquet(f"{run}/{YEARLY_MART}")
 
 
@@ -323,7 +325,11 @@ def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_skip_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.skip_log(review_records(spark, tables_dir))
+    """Skipped landing records, written under the quarantine folder and read back."""
+    run = new_run_dir(spark, "skip-log")
+    path = f"{run}/quarantine/landing_skipped"
+    landing.skip_log(review_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
