@@ -204,8 +204,10 @@ def profile_dataset(
 
 
 def profile_json(report: DataFrame) -> DataFrame:
-    """The profile serialised as one JSON document per row."""
-    return report.select(F.to_json(F.struct(*report.columns)).alias("profile_json"))
+    """The profile serialised as one JSON document per row; NULL fields stay as null."""
+    return report.select(
+        F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"}).alias("profile_json")
+    )
 
 
 def write_profile(report: DataFrame, path: str) -> None:

@@ -37,6 +37,8 @@ def test_missing_columns(spark):
     report = profiling.profile_dataset(df, "mem", "parquet").first()
     assert report.duplicate_id_count is None and report.time_range is None
     assert report.score_distribution == {}
+    doc = json.loads(profiling.profile_json(profiling.profile_dataset(df, "mem", "parquet")).first().profile_json)
+    assert doc["duplicate_id_count"] is None and doc["time_range"] is None and doc["score_distribution"] == {}
 
 
 def test_text_columns_cast_leniently(spark):
