@@ -10,6 +10,8 @@ processed zone untouched. The input is parsed once.
 
 from __future__ import annotations
 
+import uuid
+
 import logging
 from dataclasses import dataclass, field
 
@@ -115,7 +117,7 @@ def run_cleaning(
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The quarantine write reads every row, so the stage counts ride on it.
-        stages = Observation("stages")
+        stages = Observation(f"stages-{uuid.uuid4().hex}")
         observed = flagged.observe(stages, *_stage_metrics())
         written_rejects = write_quarantine(observed.filter(F.col("_rejected")).drop("_rejected"), quarantine_root)
         counts = _counts_from(stages.get)

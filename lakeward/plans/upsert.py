@@ -10,6 +10,8 @@ therefore changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -101,7 +103,7 @@ def merge_by_id(
     kept = stored.filter(in_touched).join(ids, "Id", "left_anti").withColumn("_won", F.lit(False))
     new = updates.join(ids, "Id", "left_semi").withColumn("_won", F.lit(True))
     content = kept.unionByName(new).checkpoint()
-    obs = Observation("merge")
+    obs = Observation(f"merge-{uuid.uuid4().hex}")
     (
         content.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_won")).alias("won"))
         .drop("_won")

@@ -6,6 +6,8 @@ whole processed root is replaced, whatever the session's overwrite mode.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, SCHEMA_VIOLATION_R
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace ``path`` with ``df`` as unpartitioned Parquet; return rows written."""
-    obs = Observation("written")
+    obs = Observation(f"written-{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
 
@@ -24,7 +26,7 @@ def write_parquet_partitioned(df: DataFrame, path: str, column: str = PARTITION_
 
     NULL values go to the default partition folder. Returns rows written.
     """
-    obs = Observation("written")
+    obs = Observation(f"written-{uuid.uuid4().hex}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
