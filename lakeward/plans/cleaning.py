@@ -10,9 +10,8 @@ processed zone untouched. The input is parsed once.
 
 from __future__ import annotations
 
-import uuid
-
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel

@@ -10,9 +10,8 @@ therefore changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
