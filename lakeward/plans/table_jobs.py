@@ -22,10 +22,12 @@ from lakeward.workspace import new_run_dir
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed raw reviews table of the folder."""
     return spark.read.parquet(f"{tables_dir}/reviews.parquet")
 
 
 def review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed-record table of the folder: one row per CSV record."""
     return spark.read.parquet(f"{tables_dir}/review_files.parquet")
 
 
@@ -35,6 +37,7 @@ def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cleaned_zone(spark: SparkSession, tables_dir: str, run: str) -> cleaning.CleaningCounts:
+    """Run the cleaning job on the reviews table into ``run``/processed and ``run``/quarantine."""
     return cleaning.run_cleaning(
         reviews(spark, tables_dir),
         f"{run}/processed",
@@ -94,14 +97,17 @@ def external_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving SQL over freshly registered marts: yearly trends by ascending year."""
     return serving.sql_yearly_trends(spark, _curated_and_registered(spark, tables_dir)[0])
 
 
 def sql_helpfulness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving SQL over freshly registered marts: helpfulness by ascending score."""
     return serving.sql_helpfulness(spark, _curated_and_registered(spark, tables_dir)[0])
 
 
 def sql_top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving SQL over freshly registered marts: the cohort by descending count."""
     return serving.sql_top_reviewers(spark, _curated_and_registered(spark, tables_dir)[0])
 
 
@@ -109,62 +115,77 @@ def sql_top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_review_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review year: reviews, mean score and reviews with a reviewer id."""
     return marts.yearly_review_trends(processed(spark, tables_dir))
 
 
 def helpfulness_by_score_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean helpfulness ratio per sentiment band and score, over reviews with votes."""
     return marts.helpfulness_by_score_band(processed(spark, tables_dir))
 
 
 def overall_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unrounded mean score over all cleaned reviews."""
     return marts.overall_average(processed(spark, tables_dir))
 
 
 def top_reviewer_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers with at least ten reviews against the overall mean."""
     return marts.top_reviewer_cohort(processed(spark, tables_dir))
 
 
 def top_k_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most prolific reviewers of the cohort."""
     return marts.top_k(marts.top_reviewer_cohort(processed(spark, tables_dir)), 10)
 
 
 def yearly_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly mart plus the true distinct count of reviewers."""
     return marts.yearly_distinct_reviewers(processed(spark, tables_dir))
 
 
 def monthly_review_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly measures at month grain."""
     return marts.monthly_review_trends(processed(spark, tables_dir))
 
 
 def sentiment_band_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and band: reviews and mean helpfulness ratio."""
     return marts.sentiment_band_by_year(processed(spark, tables_dir))
 
 
 def heavy_vs_casual_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers with ten or more reviews against the rest."""
     return marts.heavy_vs_casual_reviewers(processed(spark, tables_dir))
 
 
 def top_product_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least ten reviews against the overall mean."""
     return marts.top_product_cohort(processed(spark, tables_dir))
 
 
 def approx_distinct_reviewers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: exact reviews and an HLL++ estimate of distinct reviewers."""
     return marts.approx_distinct_reviewers_by_year(processed(spark, tables_dir))
 
 
 def score_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and score: reviews and their share of the year."""
     return marts.score_mix_by_year(processed(spark, tables_dir))
 
 
 def review_length_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per score: reviews and text-length measures."""
     return marts.review_length_by_score(processed(spark, tables_dir))
 
 
 def product_review_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews, first and last review date and the days between."""
     return marts.product_review_span(processed(spark, tables_dir))
 
 
 def vote_anomalies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: reviews whose helpful votes exceed all votes."""
     from lakeward.operators.monitoring import vote_anomalies_by_year as anomalies
 
     return anomalies(processed(spark, tables_dir))
@@ -183,22 +204,27 @@ def zone_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def epoch_to_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its UTC date, year and month instead of the raw time."""
     return features.epoch_to_calendar(reviews(spark, tables_dir))
 
 
 def safe_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its helpfulness ratio."""
     return features.safe_ratio(reviews(spark, tables_dir))
 
 
 def score_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its sentiment band."""
     return features.score_band(reviews(spark, tables_dir))
 
 
 def derive_review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with all derived columns, without the raw time."""
     return features.derive_review_features(reviews(spark, tables_dir))
 
 
 def salted_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its reviewer id replaced by the salted SHA-256 hash."""
     df = reviews(spark, tables_dir)
     salt = masking_salt(spark)
     masking.hide_in_plans(df, salt)
@@ -206,10 +232,12 @@ def salted_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redact_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with the display name redacted."""
     return masking.redact_column(reviews(spark, tables_dir), "ProfileName")
 
 
 def mask_personal_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with the reviewer id hashed and the display name redacted."""
     return masking.mask_personal_fields(reviews(spark, tables_dir), masking_salt(spark))
 
 
@@ -217,19 +245,23 @@ def mask_personal_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review flagged quarantined when Id or Score is NULL."""
     return quality.quarantine_split(reviews(spark, tables_dir))
 
 
 def row_loss_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The row-loss verdict: raw and valid counts and whether the gate passes."""
     return quality.row_loss_verdict(reviews(spark, tables_dir))
 
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One whole valid row per review Id."""
     valid, _ = quality.split_valid_rejected(reviews(spark, tables_dir))
     return quality.dedup_by_key(valid, ("Id",))
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids found more than once: copies, valid copies and distinct versions."""
     return quality.duplicate_id_report(reviews(spark, tables_dir))
 
 
@@ -242,6 +274,7 @@ def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of the raw reviews with a fixed seed."""
     return sampling.sample_rows(reviews(spark, tables_dir), 0.01, seed=17)
 
 
@@ -283,6 +316,7 @@ def processed_year_slice(spark: SparkSession, tables_dir: str, year: int = 2011)
 
 
 def scan_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviews table opened through the format allow-list as parquet."""
     return readers.scan_by_format(spark, f"{tables_dir}/reviews.parquet", "parquet")
 
 
@@ -290,26 +324,32 @@ def scan_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and column names and types of the reviews table."""
     return profiling.profile_shape(reviews(spark, tables_dir))
 
 
 def profile_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per column of the reviews table."""
     return quality.null_counts(reviews(spark, tables_dir))
 
 
 def profile_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows minus distinct Ids, NULL Ids counting as one value."""
     return profiling.profile_duplicate_keys(reviews(spark, tables_dir))
 
 
 def profile_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per score value after the lenient cast."""
     return profiling.profile_histogram(reviews(spark, tables_dir))
 
 
 def profile_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest review time as epochs and UTC text."""
     return profiling.profile_time_range(reviews(spark, tables_dir))
 
 
 def profile_pii_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns whose names suggest personal data, with positions."""
     return profiling.profile_pii_columns(reviews(spark, tables_dir))
 
 
@@ -333,10 +373,12 @@ def landing_skip_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: its header and whether it names the review columns."""
     return landing.header_check(review_records(spark, tables_dir))
 
 
 def landing_column_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept landing records mapped to the review columns by header name."""
     return landing.column_map(review_records(spark, tables_dir))
 
 
