@@ -2,6 +2,7 @@
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.operators.quality import RowLossGateError
 from lakeward.plans import cleaning, curation, landed, serving
@@ -114,3 +115,20 @@ def test_external_tables_reregister_and_read_in_place(spark, sf001, tmp_dir):
     for name, n in rows.items():
         assert spark.table(f"lakeward_reg.{name}").count() == n
         assert multiset(spark.table(f"lakeward_reg.{name}").collect()) == multiset(spark.read.parquet(f"{tmp_dir}/c/{name}").collect())
+
+
+def test_balanced_write_keeps_each_year_in_few_files(spark, sf01, tmp_dir):
+    raw = spark.read.parquet(f"{sf01}/reviews.parquet").repartition(8)
+    cleaning.run_cleaning(raw, f"{tmp_dir}/plain", f"{tmp_dir}/q1", TEST_SALT, persist_input=False)
+    cleaning.run_cleaning(raw, f"{tmp_dir}/bal", f"{tmp_dir}/q2", TEST_SALT, persist_input=False, balance_files=True)
+
+    def files_per_year(path):
+        z = readers.read_processed_zone(spark, path)
+        return {r.ReviewYear: r.n for r in z.groupBy("ReviewYear").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()}
+
+    plain, bal = files_per_year(f"{tmp_dir}/plain"), files_per_year(f"{tmp_dir}/bal")
+    assert set(plain) == set(bal)
+    assert sum(bal.values()) <= sum(plain.values())
+    assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/bal").collect()) == multiset(
+        cleaning.read_processed(spark, f"{tmp_dir}/plain").collect()
+    )
