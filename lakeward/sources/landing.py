@@ -15,7 +15,7 @@ empty field, quoted or not, is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.quality import csv_field_count
@@ -99,7 +99,7 @@ def column_map(records: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) ->
 
 
 def landing_copy_files(
-    spark, landing_root: str, raw_path: str, log_path: str, columns: tuple[str, ...] = REVIEW_COLUMNS
+    spark: SparkSession, landing_root: str, raw_path: str, log_path: str, columns: tuple[str, ...] = REVIEW_COLUMNS
 ) -> tuple[DataFrame, DataFrame]:
     """Copy every landed file under ``landing_root`` (any depth, folder names
     add no columns) to the raw zone, mapping columns by each file's header.

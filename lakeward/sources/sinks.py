@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, SCHEMA_VIOLATION_RULE
 
@@ -78,10 +79,8 @@ def write_landing_text(df: DataFrame, path: str, columns: tuple[str, ...] = REVI
     )
 
 
-def read_landing_text(spark, path: str, columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
-    """Read back text written by write_landing_text."""
-    from pyspark.sql import types as T
-
+def read_landing_text(spark: SparkSession, path: str, columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
+    """Read back text written by write_landing_text (quoted fields may span lines)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.schema(schema)
