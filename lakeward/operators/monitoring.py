@@ -104,3 +104,35 @@ VOTE_ANOMALIES_BY_YEAR_SQL = (
     "CAST(count(*) FILTER (WHERE HelpfulnessNumerator > HelpfulnessDenominator) AS DOUBLE) / count(*) AS AnomalyShare "
     "FROM P GROUP BY ReviewYear ORDER BY ReviewYear NULLS FIRST"
 )
+
+
+def resent_files(records: DataFrame) -> DataFrame:
+    """Per landed file: whether it repeats the content of a file landed earlier.
+
+    ``records`` is the landed-record table (file_name, landed_at, record_no,
+    record). A file's fingerprint is its record count plus two sums of
+    independent 64-bit hashes of (record_no, record), so equal files always
+    agree and different files agree only by a vanishing chance. Files are
+    grouped by fingerprint with a grouped aggregate (no pairs); the original
+    is the earliest landed file of its group (ties by name). One row per
+    file: file_name, landed_at, records, original_file, is_resend.
+    """
+    per_file = records.groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.xxhash64("record_no", "record").cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.hash("record_no", "record").cast("decimal(38,0)")).alias("_h2"),
+    )
+    originals = per_file.groupBy("records", "_h1", "_h2").agg(
+        F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original_file")
+    )
+    return (
+        per_file.join(originals, ["records", "_h1", "_h2"])
+        .select(
+            "file_name",
+            "landed_at",
+            F.col("records").cast("bigint").alias("records"),
+            "original_file",
+            (F.col("file_name") != F.col("original_file")).alias("is_resend"),
+        )
+        .orderBy("landed_at", "file_name")
+    )

@@ -191,6 +191,13 @@ def vote_anomalies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies(processed(spark, tables_dir))
 
 
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: whether it repeats an earlier landed file, and which one."""
+    from lakeward.operators.monitoring import resent_files as resent
+
+    return resent(review_records(spark, tables_dir))
+
+
 def zone_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, files and row share per ReviewYear folder of a freshly written processed zone."""
     from lakeward.operators.monitoring import zone_partition_report as report

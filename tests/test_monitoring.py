@@ -72,3 +72,18 @@ def test_late_reviews_match_brute_force(spark, sf001, tmp_dir):
     typed = readers.read_landed_csv(spark, root, file_info=True)
     got = {r.file_name: (r.newest_earlier_time, r.valid_rows, r.late_rows) for r in monitoring.late_reviews_by_file(typed).collect()}
     assert got == _late_reference(typed.toPandas())
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_resent_files_match_exact_content_comparison(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    pdf = pq.read_table(f"{path}/review_files.parquet").to_pandas()
+    content = {f: tuple(g.sort_values("record_no").record) for f, g in pdf.groupby("file_name")}
+    landed = pdf.groupby("file_name").landed_at.first()
+    want = {}
+    for f in content:
+        same = sorted((landed[o], o) for o in content if content[o] == content[f])
+        want[f] = (same[0][1], same[0][1] != f)
+    got = {r.file_name: (r.original_file, r.is_resend) for r in monitoring.resent_files(spark.read.parquet(f"{path}/review_files.parquet")).collect()}
+    assert got == want
+    assert any(v[1] for v in want.values())
