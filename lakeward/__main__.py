@@ -1,7 +1,7 @@
 """Command-line entry point for the lake jobs.
 
     python -m lakeward refresh  --landing PATH --lake PATH [--database NAME]
-    python -m lakeward clean    --landing PATH --processed PATH --quarantine PATH
+    python -m lakeward clean    --landing PATH --processed PATH --quarantine PATH [--no-balance-files]
     python -m lakeward curate   --processed PATH --curated PATH [--database NAME]
     python -m lakeward merge    --landing PATH --processed PATH --quarantine PATH
     python -m lakeward profile  --input PATH --format csv|json|parquet --output PATH
@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--processed", required=True)
     c.add_argument("--quarantine", required=True)
     c.add_argument("--min-retained", type=float, default=0.5)
-    c.add_argument("--balance-files", action="store_true")
+    c.add_argument("--no-balance-files", dest="balance_files", action="store_false")
     u = sub.add_parser("curate", help="processed zone to the curated marts")
     u.add_argument("--processed", required=True)
     u.add_argument("--curated", required=True)

@@ -94,7 +94,7 @@ def run_cleaning(
     min_retained: float = DEFAULT_MIN_RETAINED,
     input_paths: tuple[str, ...] = (),
     persist_input: bool = True,
-    balance_files: bool = False,
+    balance_files: bool = True,
 ) -> CleaningCounts:
     """Clean ``raw`` into the processed zone; return the stage counts.
 
@@ -103,9 +103,12 @@ def run_cleaning(
 
     ``persist_input`` keeps the parsed input (memory and disk) so text files
     are parsed once; turn it off for columnar input, which is cheaper to
-    scan again with pruning. ``balance_files`` adds a rebalance by year before
-    the write, so each output file holds one year and file sizes follow the
-    data rather than tasks times years.
+    scan again with pruning. ``balance_files`` (on by default) adds a
+    rebalance by year before the write: adaptive execution splits a large
+    year into advisory-sized partitions and packs small ones, so each output
+    file holds one year and file counts follow the data rather than tasks
+    times years. It costs one extra shuffle and saves every later read from
+    millions of small files.
     """
     for p in input_paths:
         for out in (processed_path, quarantine_root):

@@ -70,7 +70,7 @@ def test_processed_zone_matches_reference_sql_and_reruns_identically(spark, requ
     first = multiset(cleaning.read_processed(spark, f"{tmp_dir}/p").collect())
     assert first == multiset(reference(path, PROCESSED_REVIEWS_SQL))
     cleaning.run_cleaning(
-        raw.repartition(3), f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT, persist_input=False, balance_files=True
+        raw.repartition(3), f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT, persist_input=False, balance_files=False
     )
     assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/p").collect()) == first
     ids = cleaning.read_processed(spark, f"{tmp_dir}/p").groupBy("Id").count().filter("count > 1").count()
@@ -119,8 +119,8 @@ def test_external_tables_reregister_and_read_in_place(spark, sf001, tmp_dir):
 
 def test_balanced_write_keeps_each_year_in_few_files(spark, sf01, tmp_dir):
     raw = spark.read.parquet(f"{sf01}/reviews.parquet").repartition(8)
-    cleaning.run_cleaning(raw, f"{tmp_dir}/plain", f"{tmp_dir}/q1", TEST_SALT, persist_input=False)
-    cleaning.run_cleaning(raw, f"{tmp_dir}/bal", f"{tmp_dir}/q2", TEST_SALT, persist_input=False, balance_files=True)
+    cleaning.run_cleaning(raw, f"{tmp_dir}/plain", f"{tmp_dir}/q1", TEST_SALT, persist_input=False, balance_files=False)
+    cleaning.run_cleaning(raw, f"{tmp_dir}/bal", f"{tmp_dir}/q2", TEST_SALT, persist_input=False)
 
     def files_per_year(path):
         z = readers.read_processed_zone(spark, path)
