@@ -106,6 +106,7 @@ def merge_by_id(
     (
         content.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_won")).alias("won"))
         .drop("_won")
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
