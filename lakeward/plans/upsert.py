@@ -104,9 +104,9 @@ def merge_by_id(
     content = kept.unionByName(new).checkpoint()
     obs = Observation(f"merge-{uuid.uuid4().hex}")
     (
-        content.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_won")).alias("won"))
+        content.hint("rebalance", PARTITION_COLUMN)
+        .observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_won")).alias("won"))
         .drop("_won")
-        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
