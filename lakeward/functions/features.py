@@ -22,9 +22,21 @@ def utc_date_of_epoch(col: Column | str) -> Column:
     return F.date_from_unix_date(day.try_cast("int"))
 
 
-def epoch_to_calendar(df: DataFrame, time_column: str = "Time", drop: bool = True) -> DataFrame:
-    """Add ReviewDate, ReviewYear and ReviewMonth (UTC) from epoch seconds."""
-    out = df.withColumn("ReviewDate", utc_date_of_epoch(time_column))
+def local_date_of_epoch(col: Column | str, zone: str) -> Column:
+    """The calendar date of epoch seconds in the named time zone."""
+    t = F.col(col) if isinstance(col, str) else col
+    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(t.cast("bigint")), zone))
+
+
+def epoch_to_calendar(
+    df: DataFrame, time_column: str = "Time", drop: bool = True, zone: str | None = None
+) -> DataFrame:
+    """Add ReviewDate, ReviewYear and ReviewMonth from epoch seconds.
+
+    Dates are UTC unless ``zone`` names another time zone.
+    """
+    date = utc_date_of_epoch(time_column) if zone is None else local_date_of_epoch(time_column, zone)
+    out = df.withColumn("ReviewDate", date)
     out = out.withColumns(
         {"ReviewYear": F.year("ReviewDate"), "ReviewMonth": F.month("ReviewDate")}
     )

@@ -95,6 +95,7 @@ def run_cleaning(
     input_paths: tuple[str, ...] = (),
     persist_input: bool = True,
     balance_files: bool = True,
+    mask_quarantine: bool = False,
 ) -> CleaningCounts:
     """Clean ``raw`` into the processed zone; return the stage counts.
 
@@ -108,7 +109,8 @@ def run_cleaning(
     year into advisory-sized partitions and packs small ones, so each output
     file holds one year and file counts follow the data rather than tasks
     times years. It costs one extra shuffle and saves every later read from
-    millions of small files.
+    millions of small files. Rejected rows are kept unmasked so they can be
+    replayed; ``mask_quarantine`` hashes and redacts them like processed rows.
     """
     for p in input_paths:
         for out in (processed_path, quarantine_root):
@@ -121,7 +123,10 @@ def run_cleaning(
         # The quarantine write reads every row, so the stage counts ride on it.
         stages = Observation(f"stages-{uuid.uuid4().hex}")
         observed = flagged.observe(stages, *_stage_metrics())
-        written_rejects = write_quarantine(observed.filter(F.col("_rejected")).drop("_rejected"), quarantine_root)
+        rejects = observed.filter(F.col("_rejected")).drop("_rejected")
+        if mask_quarantine:
+            rejects = mask_personal_fields(rejects, salt)
+        written_rejects = write_quarantine(rejects, quarantine_root)
         counts = _counts_from(stages.get)
         log.info("quarantined %d rows to %s", written_rejects, quarantine_root)
         enforce_gate(counts.raw, counts.valid, min_retained)

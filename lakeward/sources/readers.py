@@ -24,10 +24,13 @@ class UnsupportedFormatError(ValueError):
     """Raised for a format name outside SUPPORTED_FORMATS."""
 
 
-def _landed_csv_reader(spark: SparkSession, schema: T.StructType, header: bool = True):
+def _landed_csv_reader(
+    spark: SparkSession, schema: T.StructType, header: bool = True, check_header: bool = False
+):
     return (
         spark.read.schema(schema)
         .option("header", header)
+        .option("enforceSchema", not check_header)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -67,18 +70,23 @@ def read_landed_csv(
     *,
     file_info: bool = False,
     keep_corrupt: bool = False,
+    check_header: bool = False,
 ) -> DataFrame:
     """Every CSV file under ``root``, header skipped, columns bound by position.
 
     ``keep_corrupt`` adds ``_corrupt_record``: the record text of rows with a
-    wrong field count or an unparseable field.
+    wrong field count or an unparseable field. ``check_header`` makes Spark
+    compare each file's header names with the schema and fail on a mismatch,
+    instead of ignoring header text.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    df = _landed_csv_reader(spark, full).csv(root)
+    if check_header:
+        full = schema
+    df = _landed_csv_reader(spark, full, check_header=check_header).csv(root)
     if file_info:
         df = with_file_info(df, root)
     cols = [f.name for f in schema.fields]
-    if keep_corrupt:
+    if keep_corrupt and not check_header:
         cols.append(CORRUPT_COLUMN)
     if file_info:
         cols = ["file_name", "landed_at"] + cols
@@ -95,19 +103,22 @@ def landing_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_landed_csv(spark, root, REVIEW_TEXT_SCHEMA, file_info=True).drop("landed_at")
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
+def csv_scan_inferred(
+    spark: SparkSession, path: str, *, recursive: bool = True, options: dict | None = None
+) -> DataFrame:
     """CSV with a header and inferred types, in Spark's default dialect.
 
     The default dialect has no doubled-quote escape and no multi-line fields,
     so records holding them split into shifted columns; profiling a file this
-    way shows that damage rather than hiding it.
+    way shows that damage rather than hiding it. ``options`` adds reader
+    options, e.g. the cleaning dialect (multiLine, escape).
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("recursiveFileLookup", recursive)
-        .csv(path)
     )
+    return reader.options(**(options or {})).csv(path)
 
 
 def json_scan(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
@@ -141,17 +152,21 @@ def read_processed_zone(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(path)
 
 
-def scan_by_format(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def scan_by_format(
+    spark: SparkSession, path: str, file_format: str = "csv", options: dict | None = None
+) -> DataFrame:
     """Open ``path`` as csv (inferred types), json or parquet.
 
     The name must match exactly; anything else fails before any file is read.
+    ``options`` are passed to the csv reader, so the default dialect stays the
+    default and the cleaning dialect is one argument away.
     """
     if file_format not in SUPPORTED_FORMATS:
         raise UnsupportedFormatError(
             f"unsupported format {file_format!r}; expected one of {', '.join(SUPPORTED_FORMATS)}"
         )
     if file_format == "csv":
-        return csv_scan_inferred(spark, path)
+        return csv_scan_inferred(spark, path, options=options)
     if file_format == "json":
         return json_scan(spark, path)
     return parquet_scan(spark, path)

@@ -132,3 +132,9 @@ def test_balanced_write_keeps_each_year_in_few_files(spark, sf01, tmp_dir):
     assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/bal").collect()) == multiset(
         cleaning.read_processed(spark, f"{tmp_dir}/plain").collect()
     )
+
+
+def test_quarantine_can_be_masked(spark, tmp_dir):
+    cleaning.run_cleaning(spark.createDataFrame(DEMO, SCHEMA), f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT, mask_quarantine=True)
+    rows = spark.read.parquet(f"{tmp_dir}/q/rule=schema_violation").collect()
+    assert {r.ProfileName for r in rows} == {"REDACTED"} and all(len(r.UserId) == 64 for r in rows)

@@ -139,3 +139,9 @@ def test_derive_review_features_keeps_every_row(spark):
     assert out.columns[-5:] == ["ReviewDate", "ReviewYear", "ReviewMonth", "HelpfulnessRatio", "SentimentBand"]
     r = out.first()
     assert (r.ReviewDate, r.HelpfulnessRatio, r.SentimentBand) == (datetime.date(2009, 2, 13), 1.0, "Positive")
+
+
+def test_calendar_in_another_zone(spark):
+    rows = [(1, "p", "u", "n", 0, 0, 5, 1325376000, "s", "t")]
+    out = epoch_to_calendar(_reviews(spark, rows), zone="America/Los_Angeles").first()
+    assert out.ReviewDate == datetime.date(2011, 12, 31) and out.ReviewYear == 2011

@@ -153,3 +153,18 @@ def test_file_names_with_spaces_percent_and_plus(spark, tmp_dir):
     write_landed(root, {"a b%c/f 1+2.csv": ("2012-11-01T00:00:00", ["k,who,n,txt", "1,a,2,t"])})
     rows = readers.read_landed_csv(spark, root, DIRTY_SCHEMA, file_info=True).collect()
     assert [r.file_name for r in rows] == ["a b%c/f 1+2.csv"]
+
+
+def test_header_check_fails_on_mismatched_names(spark, tmp_dir):
+    write_landed(tmp_dir, {"a.csv": ("2012-11-01T00:00:00", ["k,who,n,other", "1,a,2,t"])})
+    with pytest.raises(Exception):
+        readers.read_landed_csv(spark, tmp_dir, DIRTY_SCHEMA, check_header=True).collect()
+    write_landed(f"{tmp_dir}/ok", {"b.csv": ("2012-11-01T00:00:00", ["k,who,n,txt", "1,a,2,t"])})
+    assert readers.read_landed_csv(spark, f"{tmp_dir}/ok", DIRTY_SCHEMA, check_header=True).count() == 1
+
+
+def test_scan_by_format_accepts_reader_options(spark, tmp_dir):
+    write_landed(tmp_dir, {"a.csv": ("2012-11-01T00:00:00", DIRTY)})
+    default = readers.scan_by_format(spark, tmp_dir, "csv").count()
+    cleaning_dialect = readers.scan_by_format(spark, tmp_dir, "csv", {"multiLine": True, "escape": '"'}).count()
+    assert default == 8 and cleaning_dialect == 7
