@@ -1,7 +1,7 @@
 """Command-line entry point for the lake jobs.
 
     python -m lakeward refresh  --landing PATH --lake PATH [--database NAME]
-    python -m lakeward clean    --landing PATH --processed PATH --quarantine PATH [--no-balance-files]
+    python -m lakeward clean    --landing PATH --processed PATH --quarantine PATH [--no-balance-files] [--check-header]
     python -m lakeward curate   --processed PATH --curated PATH [--database NAME]
     python -m lakeward merge    --landing PATH --processed PATH --quarantine PATH
     python -m lakeward profile  --input PATH --format csv|json|parquet --output PATH
@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--quarantine", required=True)
     c.add_argument("--min-retained", type=float, default=0.5)
     c.add_argument("--no-balance-files", dest="balance_files", action="store_false")
+    c.add_argument("--check-header", action="store_true", help="fail on header names that do not match")
     u = sub.add_parser("curate", help="processed zone to the curated marts")
     u.add_argument("--processed", required=True)
     u.add_argument("--curated", required=True)
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "clean":
         from lakeward.plans import cleaning
 
-        raw = readers.csv_scan_typed(spark, args.landing)
+        raw = readers.read_landed_csv(spark, args.landing, check_header=args.check_header)
         counts = cleaning.run_cleaning(
             raw, args.processed, args.quarantine, masking_salt(spark), args.min_retained,
             input_paths=(args.landing,), balance_files=args.balance_files,
