@@ -24,3 +24,14 @@ def test_refresh_curate_and_merge_commands(spark, sf001, tmp_dir, monkeypatch):
     assert main(["curate", "--processed", f"{tmp_dir}/lake/processed", "--curated", f"{tmp_dir}/c2"]) == 0
     assert main(["merge", "--landing", root, "--processed", f"{tmp_dir}/m", "--quarantine", f"{tmp_dir}/mq"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/m").select("Id").distinct().count() == spark.read.parquet(f"{tmp_dir}/m").count()
+
+
+def test_clean_command_and_header_check(spark, tmp_dir, monkeypatch):
+    from .files import HEADER, write_landed
+
+    monkeypatch.setenv("LAKEWARD_MASKING_SALT", "made-up-salt")
+    # Made-up landed file with one valid review and one without a score.
+    root = write_landed(f"{tmp_dir}/landed", {"a.csv": ("2012-11-01T00:00:00", [HEADER, "1,B,U,N,0,0,5,0,s,t", "2,B,U,N,0,0,,0,s,t"])})
+    assert main(["clean", "--landing", root, "--processed", f"{tmp_dir}/p", "--quarantine", f"{tmp_dir}/q", "--check-header"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/p").count() == 1
+    assert spark.read.parquet(f"{tmp_dir}/q/rule=schema_violation").count() == 1
