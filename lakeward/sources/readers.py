@@ -8,6 +8,8 @@ discovery). A field that does not parse becomes NULL and its row survives.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,8 @@ def relative_file_name(root: str) -> Column:
     marker = root.rstrip("/")
     if marker.startswith("file:"):
         marker = "/" + marker[len("file:"):].lstrip("/")
+    elif ":" not in marker.split("/", 1)[0] and not marker.startswith("/"):
+        marker = os.path.abspath(marker)
     decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     return F.regexp_extract(decoded, r"\Q" + marker + r"/\E(.*)$", 1)
 

@@ -168,3 +168,10 @@ def test_scan_by_format_accepts_reader_options(spark, tmp_dir):
     default = readers.scan_by_format(spark, tmp_dir, "csv").count()
     cleaning_dialect = readers.scan_by_format(spark, tmp_dir, "csv", {"multiLine": True, "escape": '"'}).count()
     assert default == 8 and cleaning_dialect == 7
+
+
+def test_relative_root_gives_relative_file_names(spark, tmp_dir):
+    write_landed(f"{tmp_dir}/landed", {"x/landed/f.csv": ("2012-11-01T00:00:00", ["k,who,n,txt", "1,a,2,t"])})
+    relative = os.path.relpath(f"{tmp_dir}/landed")
+    rows = readers.read_landed_csv(spark, relative, DIRTY_SCHEMA, file_info=True).collect()
+    assert [r.file_name for r in rows] == ["x/landed/f.csv"]
