@@ -5,12 +5,13 @@ document with a smaller id, or earlier in the same one. This is what a suffix
 array sorted only through its first 100 bytes shows, and it is found by the
 same most-significant-digit passes, which touch fewer places each time:
 
-1. The first digit of a window is its anchor: the 24 bytes in it with the
+1. The first digit of a window is its anchor: the 12 bytes in it with the
    smallest hash. Neighbouring windows mostly share an anchor, so one row
-   stands for a stretch of about 38 windows. Stretches that are the same as a
+   stands for a stretch of about 45 windows. Stretches that are the same as a
    whole are settled here, and so are those whose anchor is found nowhere else.
-2. Only where stretches share an anchor and yet differ are windows compared
-   one by one, through all their bytes.
+2. The second digit is the 44 bytes before or after the anchor, whichever the
+   window has in full. Stretches that differ in it have no window in common.
+3. Only what is still unclear is compared window by window, through all bytes.
 
 Each task first settles what it can among its own documents. A passage that a
 third of all documents share thus reaches the shuffle once per block of texts.
@@ -23,22 +24,25 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm import textscan
-from lakeward.llm.tables import staged
+from lakeward.llm.tables import membership_filter, passes, staged
 from lakeward.llm.textscan import RangeHashes, TextBlock, text_blocks, to_signed
 
 WINDOW_BYTES = 100
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 12
+_SIDE = (WINDOW_BYTES - ANCHOR_BYTES) // 2
 _REACH = WINDOW_BYTES - ANCHOR_BYTES + 1  # places in a window where its anchor may start
 
 # What a row says of its stretch of windows.
 OPEN = 0  # to be compared with other blocks
 REPEATED = 1  # the whole stretch starts earlier in the same block
-DIFFERS = 2  # shares its anchor with a different stretch of the same block
-MARKER = 3  # no stretch: tells other blocks that this anchor has different stretches
+DIFFERS = 2  # shares its anchor with many different stretches of the same block
+MARKER = 3  # no stretch: tells other blocks that this anchor has many different stretches
+# So many different stretches in one block make an anchor a frequent one.
+_MANY = 8
 
 _PLACE = ["doc_id", "version", "start", "size"]
 
@@ -60,11 +64,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(block: TextBlock, hashes: RangeHashes) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: row, first window, number of windows, anchor hash, content hash."""
+    """Runs of windows with one anchor: row, first window, number of windows, anchor's distance, anchor hash, digest.
+
+    The digest holds 16 bits of the hash of each side of the anchor, and 32 of the whole content.
+    """
     n = len(block.data)
     if n < WINDOW_BYTES:
         empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+        return empty, empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
     at = np.arange(n - ANCHOR_BYTES + 1)
     anchors = hashes.of(at, at + ANCHOR_BYTES)
     # The place in the low bits makes the leftmost of equal anchors the smallest.
@@ -83,7 +90,12 @@ def _stretches(block: TextBlock, hashes: RangeHashes) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(begins)
     rows = np.searchsorted(block.offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(chosen)), block.offsets[rows + 1] - WINDOW_BYTES + 1)
-    return rows, starts, ends - starts, anchors[chosen[starts]], hashes.of(starts, ends + WINDOW_BYTES - 1)
+    places = chosen[starts]
+    before = hashes.of(np.maximum(places - _SIDE, block.offsets[rows]), places + ANCHOR_BYTES)
+    after = hashes.of(places, np.minimum(places + ANCHOR_BYTES + _SIDE, block.offsets[rows + 1]))
+    whole_hash = hashes.of(starts, ends + WINDOW_BYTES - 1)
+    digest = before >> np.uint64(48) << np.uint64(48) | after >> np.uint64(48) << np.uint64(32) | whole_hash >> np.uint64(32)
+    return rows, starts, ends - starts, places - starts, anchors[places], digest
 
 
 def _ranks(ids: pa.Array) -> np.ndarray:
@@ -105,33 +117,33 @@ def _settle(contents: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> np.n
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         hashes = block.hashes()
-        rows, places, sizes, anchors, contents = _stretches(block, hashes)
+        rows, places, sizes, distances, anchors, digests = _stretches(block, hashes)
+        contents = textscan.mix(anchors) + digests
         starts = places - block.offsets[rows]
         ids = block.rows.column("doc_id")
         known = _settle(contents, _ranks(ids)[rows], starts)
-        open_anchors, open_contents = anchors[~known], contents[~known]
-        pairs = np.unique(np.stack([open_anchors, open_contents]), axis=1) if len(open_anchors) else np.zeros((2, 0), np.uint64)
-        varied = np.unique(pairs[0][1:][pairs[0][1:] == pairs[0][:-1]])
+        found, counts = np.unique(anchors[~known], return_counts=True)
+        varied = found[counts >= _MANY]
         kinds = np.where(known, REPEATED, np.where(np.isin(anchors, varied), DIFFERS, OPEN)).astype(np.int8)
         # Settled rows get keys of their own, so that no common passage gathers in one task.
         own = textscan.mix(contents + textscan.mix((rows * 1_000_003 + starts).astype(np.uint64)))
         keys = np.where(kinds == OPEN, anchors, own)
+        # One number holds version, start, distance and size: these rows are most of what is shuffled.
+        packed = _version(hashes, block.offsets)[rows].astype(np.int64) << 48 | starts << 16 | distances << 8 | sizes
         markers = np.zeros(len(varied), dtype=np.int64)
         columns = [
             pa.array(to_signed(np.concatenate([keys, varied]))),
-            pa.array(to_signed(np.concatenate([contents, markers.view(np.uint64)]))),
+            pa.array(np.concatenate([to_signed(digests), markers])),
             pa.concat_arrays([ids.take(pa.array(rows)), pa.nulls(len(varied), ids.type)]),
-            pa.array(np.concatenate([_version(hashes, block.offsets)[rows], markers]).astype(np.int16)),
-            pa.array(np.concatenate([starts, markers]).astype(np.int64)),
-            pa.array(np.concatenate([sizes, markers]).astype(np.int32)),
+            pa.array(np.concatenate([packed, markers])),
             pa.array(np.concatenate([kinds, markers + MARKER]).astype(np.int8)),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["key", "content", *_PLACE, "kind"])
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "digest", "doc_id", "place", "kind"])
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for the shuffle."""
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 4)
     for block in text_blocks(batches):
         texts = [block.data[a:b].tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
@@ -202,29 +214,60 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """Stretches of windows that also start earlier: doc_id, version, start (byte), size (windows)."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {id_type}, version smallint, start bigint, size int"
-    rows = docs.select("doc_id", "text").mapInArrow(_scan, f"key bigint, content bigint, {place}, kind tinyint")
+    rows = docs.select("doc_id", "text").mapInArrow(
+        _scan, f"key bigint, digest bigint, doc_id {id_type}, place bigint, kind tinyint"
+    )
     here = F.struct("doc_id", "start")
     is_open = F.col("kind") == OPEN
-    same, anchor = Window.partitionBy("key", "content"), Window.partitionBy("key")
+    anchor = Window.partitionBy("key")
+
+    def differing(side: str) -> Column:
+        group = Window.partitionBy("key", F.expr(side))
+        return F.min("digest").over(group) != F.max("digest").over(group)
+
     compared = (
-        rows.withColumn("first", F.min(F.when(is_open, here)).over(same))
-        .withColumn("varied", (F.min("content").over(anchor) != F.max("content").over(anchor)) | (F.max("kind").over(anchor) == MARKER))
+        rows.withColumn("start", F.expr("shiftright(place, 16) & 4294967295"))
+        .withColumn("first", F.min(F.when(is_open, here)).over(Window.partitionBy("key", "digest")))
         .withColumn("repeated", (F.col("kind") == REPEATED) | (is_open & (here > F.col("first"))))
-        .filter((F.col("kind") != MARKER) & (F.col("repeated") | F.col("varied") | (F.col("kind") == DIFFERS)))
+        .withColumn("frequent", (F.col("kind") == DIFFERS) | (F.max("kind").over(anchor) == MARKER))
+        .withColumn("before", F.col("frequent") | differing("shiftright(digest, 48)"))
+        .withColumn("after", F.col("frequent") | differing("shiftright(digest, 32) & 65535"))
+        .filter((F.col("kind") != MARKER) & (F.col("repeated") | F.col("before") | F.col("after")))
+        # Windows that have all of the bytes before the anchor come first in a stretch.
+        .withColumn("size", F.expr("CAST(place & 255 AS INT)"))
+        .withColumn("n_before", F.expr(f"least(size, greatest(0, CAST(shiftright(place, 8) & 255 AS INT) - {_SIDE - 1}))"))
+        .withColumn("low", F.expr("IF(repeated OR before, 0, n_before)"))
+        .withColumn("high", F.expr("IF(repeated OR after, size, n_before)"))
+        .filter("high > low")
+    )
+    settled = staged(
+        compared.selectExpr(
+            "doc_id", "CAST(shiftright(place, 48) AS SMALLINT) AS version", "start + low AS start", "high - low AS size", "repeated"
+        ),
+        "repeated-stretches",
     )
-    settled = staged(compared.select(*_PLACE, "repeated"), "repeated-stretches")
     unclear = settled.filter(~F.col("repeated")).groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "size")).alias("stretches")
     )
-    windows = _with_texts(docs, unclear, "inner").mapInArrow(_windows, f"key bigint, {place}, known boolean")
+    concerned = membership_filter(settled.filter(~F.col("repeated")).select(F.xxhash64("doc_id").alias("id_hash")), "id_hash")
+    windows = _with_texts(docs, unclear, "inner", concerned).mapInArrow(_windows, f"key bigint, {place}, known boolean")
     found = windows.withColumn("first", F.min(here).over(anchor)).filter(F.col("known") | (here > F.col("first")))
     return settled.filter("repeated").select(*_PLACE).unionByName(found.select(*_PLACE))
 
 
-def _with_texts(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+def _with_texts(docs: DataFrame, found: DataFrame, how: str, concerned: np.ndarray | None = None) -> DataFrame:
+    """Join stretches to their texts; ``concerned`` is a filter of id hashes that spares other texts the shuffle."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").mapInArrow(
-        _packed, f"doc_id {id_type}, version smallint, n_bytes bigint, packed binary"
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if concerned is not None:
+                hashes = batch.column("id_hash").to_numpy().view(np.uint64)
+                batch = batch.filter(pa.array(passes(concerned, hashes)))
+            yield from _packed([batch])
+
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash")).mapInArrow(
+        pack, f"doc_id {id_type}, version smallint, n_bytes bigint, packed binary"
     )
     found = found.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
     same = texts["doc_id"].eqNullSafe(found["found_id"]) & (texts["version"] == found["found_version"])
