@@ -118,6 +118,11 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     return fit([np.frombuffer(f, dtype=np.uint16) for f in found["features"]], found["quality"].to_numpy() > 0)
 
 
+def _scores(block: TextBlock, model: QualityModel) -> np.ndarray:
+    margins = model.margins(*_features(block), len(block))
+    return 1 / (1 + np.exp(-2 * np.clip(margins, -50, 50)))
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and ``score`` (0 to 1, higher: better text), one row per input row.
 
@@ -126,14 +131,23 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            margins = model.margins(*_features(block), len(block))
-            scores = 1 / (1 + np.exp(-2 * np.clip(margins, -50, 50)))
-            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+            scores = pa.array(_scores(block, model))
+            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), scores], names=["doc_id", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {id_type}, score double")
 
 
+def good_documents(docs: DataFrame, model: QualityModel, at_least: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text scores ``at_least`` that much."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.rows.filter(pa.array(_scores(block, model) >= at_least))
+
+    return docs.mapInArrow(scan, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality score of every document, from labels of documents that are not held out."""
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))

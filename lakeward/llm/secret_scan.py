@@ -140,7 +140,7 @@ def _dismissal_limits(tokens: DataFrame) -> dict[int, int]:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id and ``spans``: array<struct<start, kind, end>>, ordered, with kind an index into KINDS.
+    """doc_id, text_hash and ``spans``: array<struct<start, kind, end>>, ordered, with kind an index into KINDS.
 
     Places are code points, end exclusive. Spans of known formats may overlap one
     another; a random-looking token is added only where none of them lies. A NULL
@@ -149,6 +149,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     scanned = docs.select(
         "doc_id",
+        F.xxhash64("text").alias("text_hash"),
         F.filter(
             _found(text, ASSIGNMENT), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNMENT, 2)) >= 6
         ).alias("assign"),
@@ -157,6 +158,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         _found(text, TOKEN).alias("tokens"),
     ).select(
         "doc_id",
+        "text_hash",
         F.array_sort(F.concat(_kind(F.col("assign"), "assign"), _kind(F.col("access"), "access"), _kind(F.col("hex"), "hex"))).alias("known"),
         "tokens",
     )
@@ -168,11 +170,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             F.least(F.lit(_BINS), F.floor(-8 * F.log(randomness(t["match"])))).cast("int").alias("bin"),
         ),
     )
-    scanned = staged(scanned.select("doc_id", "known", tested.alias("tokens")), "secret-candidates")
+    scanned = staged(scanned.select("doc_id", "text_hash", "known", tested.alias("tokens")), "secret-candidates")
     limits = _dismissal_limits(scanned.select(F.inline("tokens")))
     limit = F.create_map(*(F.lit(x) for pair in (limits or {0: 0}).items() for x in pair))
     random = _kind(F.filter("tokens", lambda t: t["bin"] < limit[t["band"]]), "random")
-    return scanned.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
+    return scanned.select("doc_id", "text_hash", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -195,6 +197,15 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.length(text))))
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """The same rows and columns, with every secret in ``text`` replaced by a mark."""
+    found = find_secrets(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    found = found.select(F.col("doc_id").alias("found_id"), "text_hash", F.col("spans").alias("secret_spans"))
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    text = F.when(F.col("secret_spans").isNull(), docs["text"]).otherwise(masked(docs["text"], F.col("secret_spans")))
+    return docs.join(found, same, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*(F.lit(k) for k in KINDS))
     return F.array_join(
