@@ -212,6 +212,17 @@ def _fits(size: Column, rank: Column, other_size: Column, other_rank: Column) ->
     )
 
 
+def _enough(n: Column, size: Column, asked: Column, other_size: Column, other_asked: Column) -> Column:
+    """Can sets with n common prefix shingles still be similar?
+
+    The set whose prefix ends first has all its other common shingles behind that prefix.
+    """
+    behind = F.greatest(
+        F.ceil(PERCENT * size / 100) - asked, F.ceil(PERCENT * other_size / 100) - other_asked
+    )
+    return (n >= F.least(asked, other_asked)) & ((100 + PERCENT) * (n + behind) >= PERCENT * (size + other_size))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and ``component_id``, the smallest id that a document is linked with, over any number of links.
 
@@ -281,8 +292,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             & _fits(F.col("x.size"), F.col("x.rank"), F.col("y.size"), F.col("y.rank")),
         )
         .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .agg(F.count("*").alias("n"), F.first(F.least("x.asked", "y.asked")).alias("asked"))
-        .filter("n >= asked")
+        .agg(
+            F.count("*").alias("n"),
+            *(F.first(f"{side}.{c}").alias(f"{c}_{side}") for side in ("x", "y") for c in ("size", "asked")),
+        )
+        .filter(_enough(F.col("n"), F.col("size_x"), F.col("asked_x"), F.col("size_y"), F.col("asked_y")))
     )
     groups = connected_components(links.unionByName(_verified(across, docs)))
     member = documents.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
