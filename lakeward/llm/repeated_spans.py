@@ -169,21 +169,22 @@ def _list_field(lists: pa.ListArray, name: str) -> np.ndarray:
     return lists.flatten().field(name).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of about one block of text each."""
+def _slices(batches: Iterable[pa.RecordBatch], size: int = textscan.BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``size`` bytes of text each."""
     for batch in batches:
         ends = np.cumsum(batch.column("n_bytes").to_numpy())
         at = 0
         while at < len(ends):
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + textscan.BLOCK_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(at, to - at)
             at = to
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each window asked for, keyed by the hash of all its bytes."""
-    for batch in _slices(batches):
+    # Larger blocks, because only parts of these texts are looked at.
+    for batch in _slices(batches, 3 * textscan.BLOCK_BYTES):
         texts = _unpack(batch)
         offsets = np.cumsum([0, *map(len, texts)])
         stretches = batch.column("stretches")
@@ -196,6 +197,14 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RangeHashes(textscan.BYTE_VALUES[np.concatenate(texts)]).of(places, places + WINDOW_BYTES)
         ids = batch.column("doc_id")
         known = _settle(hashes, _ranks(ids)[rows], starts)
+        # Neighbouring windows that are settled travel as one row.
+        order = np.lexsort((starts, rows))
+        rows, starts, hashes, known = rows[order], starts[order], hashes[order], known[order]
+        follows = np.append(False, known[1:] & known[:-1] & (rows[1:] == rows[:-1]) & (np.diff(starts) <= 1))
+        heads = np.flatnonzero(~follows)
+        lasts = np.append(heads[1:], len(starts)) - 1
+        sizes = starts[lasts] - starts[heads] + 1
+        rows, starts, hashes, known = rows[heads], starts[heads], hashes[heads], known[heads]
         own = textscan.mix(hashes + textscan.mix((rows * 1_000_003 + starts).astype(np.uint64)))
         yield pa.RecordBatch.from_arrays(
             [
@@ -203,7 +212,7 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.take(pa.array(rows)),
                 batch.column("version").take(pa.array(rows)),
                 pa.array(starts),
-                pa.array(np.ones(len(starts), dtype=np.int32)),
+                pa.array(sizes.astype(np.int32)),
                 pa.array(known),
             ],
             names=["key", *_PLACE, "known"],
