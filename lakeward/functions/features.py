@@ -16,9 +16,9 @@ def utc_date_of_epoch(col: Column | str) -> Column:
     """
     t = F.col(col) if isinstance(col, str) else col
     t = t.cast("bigint")
-    # t minus its non-negative remainder is an exact multiple of a day, so the
-    # quotient is exact and rounds toward the earlier day for negative times.
-    day = ((t - F.pmod(t, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY)).cast("bigint")
+    # The quotient is a double, which cannot overflow and is exact enough to
+    # round to the right day for every date there is.
+    day = F.floor(t / F.lit(_SECONDS_PER_DAY))
     return F.date_from_unix_date(day.try_cast("int"))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakeward.schema import REDACTION_TOKEN
 
 _REDACTION_CONF = "spark.sql.redaction.string.regex"
+# The shape of a hashing expression in a plan; its arguments include the salt.
+_HASHING = r"sha2\(.*?, 256\)"
 
 
 def salted_hash(col: Column | str, salt: str) -> Column:
@@ -19,13 +21,12 @@ def salted_hash(col: Column | str, salt: str) -> Column:
     return F.sha2(F.concat(c, F.lit(salt)), 256)
 
 
-def hide_in_plans(df: DataFrame, secret: str) -> None:
-    """Keep a literal secret out of ``explain()`` text for this session."""
+def hide_in_plans(df: DataFrame) -> None:
+    """Keep what is hashed, and so the salt, out of ``explain()`` text for this session."""
     spark = df.sparkSession
-    quoted = r"\Q" + secret + r"\E"
     current = spark.conf.get(_REDACTION_CONF, None)
-    if current is None or quoted not in current:
-        spark.conf.set(_REDACTION_CONF, quoted if not current else f"{current}|{quoted}")
+    if current is None or _HASHING not in current:
+        spark.conf.set(_REDACTION_CONF, _HASHING if not current else f"{current}|{_HASHING}")
 
 
 def redact_column(df: DataFrame, column: str = "ProfileName", token: str = REDACTION_TOKEN) -> DataFrame:
@@ -41,7 +42,7 @@ def mask_personal_fields(
     token: str = REDACTION_TOKEN,
 ) -> DataFrame:
     """Hash the reviewer id with the salt and redact the display name."""
-    hide_in_plans(df, salt)
+    hide_in_plans(df)
     return df.withColumns(
         {user_column: salted_hash(user_column, salt), name_column: F.lit(token)}
     )

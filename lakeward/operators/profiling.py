@@ -79,10 +79,18 @@ def profile_histogram(df: DataFrame, column: str = "Score") -> DataFrame:
     )
 
 
+# 0001-01-01T00:00:00 and 9999-12-31T23:59:59, in seconds from 1970.
+_FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
+
+
 def epoch_to_utc_text(col: Column) -> Column:
-    """Epoch seconds as UTC 'YYYY-MM-DDTHH:MM:SS', whatever the session time zone."""
+    """Epoch seconds as UTC 'YYYY-MM-DDTHH:MM:SS', whatever the session time zone.
+
+    NULL outside the years 1 to 9999, which is where dirty values end up.
+    """
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.date_format(F.timestamp_add("SECOND", col, epoch), _ISO_SECONDS)
+    in_range = F.when(col.between(_FIRST_SECOND, _LAST_SECOND), col)
+    return F.date_format(F.timestamp_add("SECOND", in_range, epoch), _ISO_SECONDS)
 
 
 def profile_time_range(df: DataFrame, column: str = "Time") -> DataFrame:

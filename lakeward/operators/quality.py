@@ -122,18 +122,21 @@ def null_counts(df: DataFrame) -> DataFrame:
 def duplicate_id_report(df: DataFrame, key: str = "Id", score: str = "Score") -> DataFrame:
     """Keys found on more than one row: copies, valid copies and distinct versions.
 
-    Exact copies are folded first (map-side), so a hot key costs one row per
+    Versions are told apart by a hash of all columns, so no text is shuffled.
+    Exact copies are folded first (map-side): a hot key costs one row per
     distinct version in the second shuffle.
     """
-    cols = df.columns
+    # The hash skips NULLs, so which columns are NULL is a part of the version.
+    nulls = F.concat(*(F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns))
     versions = (
         df.filter(F.col(key).isNotNull())
-        .groupBy(*cols)
+        .select(key, F.col(score).isNotNull().alias("_scored"), F.xxhash64(*df.columns).alias("_hash"), nulls.alias("_nulls"))
+        .groupBy(key, "_scored", "_hash", "_nulls")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     report = versions.groupBy(key).agg(
         F.sum("_n").cast("bigint").alias("copies"),
-        F.sum(F.when(F.col(score).isNotNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("valid_copies"),
+        F.sum(F.when(F.col("_scored"), F.col("_n")).otherwise(0)).cast("bigint").alias("valid_copies"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
     )
     return report.filter(F.col("copies") > 1)

@@ -42,10 +42,20 @@ class CleaningCounts:
         return self.valid - self.processed
 
 
+# The last columns by which copies of an Id are ordered, and the widest.
+TEXT_COLUMNS = ("Summary", "Text")
+
+
 def process_valid(valid: DataFrame, salt: str) -> DataFrame:
-    """Valid review rows to processed rows: dedup by Id, mask, derive, in zone order."""
-    deduped = dedup_by_key(valid.select(*REVIEW_COLUMNS), ("Id",))
-    return derive_review_features(mask_personal_fields(deduped, salt)).select(*PROCESSED_COLUMNS)
+    """Valid review rows to processed rows: dedup by Id, mask, derive, in zone order.
+
+    Rows may come without the text columns. Copies are ordered by those last, so
+    the other columns of the result stay the same.
+    """
+    columns = [c for c in REVIEW_COLUMNS if c in valid.columns]
+    deduped = dedup_by_key(valid.select(*columns), ("Id",))
+    processed = derive_review_features(mask_personal_fields(deduped, salt))
+    return processed.select(*(c for c in PROCESSED_COLUMNS if c in processed.columns))
 
 
 def _stage_metrics() -> list:
@@ -73,14 +83,17 @@ def count_stages(flagged: DataFrame) -> CleaningCounts:
 
 
 def processed_reviews(
-    raw: DataFrame, salt: str, min_retained: float = DEFAULT_MIN_RETAINED
+    raw: DataFrame, salt: str, min_retained: float = DEFAULT_MIN_RETAINED, texts: bool = True
 ) -> DataFrame:
     """The processed rows of ``raw`` without writing any zone.
 
+    Without ``texts``, Summary and Text are neither read nor shuffled nor returned.
+
     Runs the row-loss gate (one global aggregate) and returns the lazy
     processed frame, for marts computed straight from raw rows.
     """
-    flagged = raw.select(*REVIEW_COLUMNS).withColumn("_rejected", rejection())
+    columns = [c for c in REVIEW_COLUMNS if texts or c not in TEXT_COLUMNS]
+    flagged = raw.select(*columns).withColumn("_rejected", rejection())
     agg = flagged.agg(F.count(F.lit(1)).alias("raw"), F.count_if(~F.col("_rejected")).alias("valid")).first()
     enforce_gate(agg["raw"], agg["valid"], min_retained)
     return process_valid(flagged.filter(~F.col("_rejected")).drop("_rejected"), salt)

@@ -31,9 +31,9 @@ def review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/review_files.parquet")
 
 
-def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned reviews, computed without writing a zone (gate enforced)."""
-    return cleaning.processed_reviews(reviews(spark, tables_dir), masking_salt(spark))
+def processed(spark: SparkSession, tables_dir: str, texts: bool = False) -> DataFrame:
+    """The cleaned reviews, computed without writing a zone (gate enforced); Summary and Text only on request."""
+    return cleaning.processed_reviews(reviews(spark, tables_dir), masking_salt(spark), texts=texts)
 
 
 def _cleaned_zone(spark: SparkSession, tables_dir: str, run: str) -> cleaning.CleaningCounts:
@@ -176,7 +176,7 @@ def score_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_length_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per score: reviews and text-length measures."""
-    return marts.review_length_by_score(processed(spark, tables_dir))
+    return marts.review_length_by_score(processed(spark, tables_dir, texts=True))
 
 
 def product_review_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +292,7 @@ def parquet_sink_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned reviews partitioned by year twice (the second replaces
     the first) and read the root back."""
     run = new_run_dir(spark, "zone")
-    p = processed(spark, tables_dir)
+    p = processed(spark, tables_dir, texts=True)
     sinks.write_parquet_partitioned(p, f"{run}/processed")
     sinks.write_parquet_partitioned(p, f"{run}/processed")
     return cleaning.read_processed(spark, f"{run}/processed")

@@ -23,6 +23,7 @@ from lakeward.functions.masking import mask_personal_fields
 from lakeward.operators.quality import dedup_by_key, default_survivor_order, rejection
 from lakeward.schema import PARTITION_COLUMN, PROCESSED_COLUMNS, PROCESSED_SCHEMA, REVIEW_COLUMNS
 from lakeward.sources.sinks import quarantine_folder
+from lakeward.workspace import ensure_checkpoint_dir
 
 log = logging.getLogger("lakeward.upsert")
 
@@ -36,7 +37,9 @@ _STORED_COLUMNS = list(PROCESSED_COLUMNS) + [SOURCE_LANDED_AT]
 def _stored(spark: SparkSession, zone_path: str) -> DataFrame:
     try:
         return spark.read.schema(STORED_SCHEMA).parquet(zone_path).select(*_STORED_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STORED_SCHEMA).select(*_STORED_COLUMNS)
 
 
@@ -62,6 +65,7 @@ def merge_by_id(
     on re-application. Valid rows insert new Ids and replace stored rows whose
     file landed no later. Returns counts of rejected, winning and touched-year rows.
     """
+    ensure_checkpoint_dir(spark)
     flagged = incoming.withColumn("_rejected", rejection())
     (
         flagged.filter("_rejected")
@@ -112,6 +116,13 @@ def merge_by_id(
         .partitionBy(PARTITION_COLUMN)
         .parquet(zone_path)
     )
+    # Dynamic overwrite leaves a year alone that has no rows any more, so such years are overwritten by name.
+    left = {r[0] for r in content.select(PARTITION_COLUMN).distinct().collect()}
+    for year in {r["s_year"] for r in winners.filter("s_present").select("s_year").distinct().collect()} - left:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        content.drop("_won", PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(
+            f"{zone_path.rstrip('/')}/{PARTITION_COLUMN}={folder}"
+        )
     n, won = int(obs.get["rows"]), int(obs.get["won"])
     log.info("merged %d winning rows; rewrote %d rows in %d year partitions", won, n, len(touched))
     return {"winners": won, "rewritten": n, "years": len(touched)}

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import SparkSession
 
-SALT_CONF = "spark.lakeward.masking.salt"
+# Spark leaves settings with "secret" in their name out of its logs.
+SALT_CONF = "spark.lakeward.masking.secret"
 SALT_ENV = "LAKEWARD_MASKING_SALT"
 
 

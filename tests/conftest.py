@@ -22,7 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", scratch)
-        .config("spark.lakeward.masking.salt", TEST_SALT)
+        .config("spark.lakeward.masking.secret", TEST_SALT)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

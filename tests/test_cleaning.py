@@ -21,7 +21,7 @@ def test_demo_rows_through_the_job(spark, tmp_dir):
     assert (counts.raw, counts.quarantined, counts.valid, counts.processed) == (4, 2, 2, 2)
     assert counts.null_counts["Id"] == 1 and counts.null_counts["Score"] == 1
     q = spark.read.parquet(f"{tmp_dir}/quarantine/rule=schema_violation").collect()
-    assert {r.ProfileName for r in q} == {"Bob", "Charlie"}
+    assert {r.ProfileName for r in q} == {"Omar Finch", "Pia Lund"}
     out = {r.Id: r for r in cleaning.read_processed(spark, f"{tmp_dir}/processed").collect()}
     assert out[1].UserId == "2d94a977e618296c66960e28f3b5a7f7a8613d2ff5e8574c9cd43c51b0b1a0a2"
     assert out[1].SentimentBand == "Positive" and out[4].SentimentBand == "Neutral"

@@ -145,3 +145,17 @@ def test_calendar_in_another_zone(spark):
     rows = [(1, "p", "u", "n", 0, 0, 5, 1325376000, "s", "t")]
     out = epoch_to_calendar(_reviews(spark, rows), zone="America/Los_Angeles").first()
     assert out.ReviewDate == datetime.date(2011, 12, 31) and out.ReviewYear == 2011
+
+
+def test_extreme_times_and_line_breaks(spark):
+    from lakeward.functions.casts import lenient_int
+    from lakeward.functions.features import utc_date_of_epoch
+    from lakeward.operators.profiling import profile_time_range
+
+    df = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (1325376000000000,), (-1,), (86400,)], "Time bigint")
+    dates = [str(r[0]) for r in df.filter("Time IN (-1, 86400)").select(utc_date_of_epoch("Time")).collect()]
+    assert dates == ["1969-12-31", "1970-01-02"]
+    df.select(utc_date_of_epoch("Time").cast("string")).collect()
+    span = profile_time_range(df).first()
+    assert span.min_epoch == -(2**63) and span.max_date is None
+    assert spark.createDataFrame([("5\n",)], "s string").select(lenient_int("s")).first()[0] is None

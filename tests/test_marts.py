@@ -95,3 +95,11 @@ def test_approx_distinct_within_tolerance(spark, sf01):
     for r in marts.approx_distinct_reviewers_by_year(p).collect():
         e = exact[r.ReviewYear]
         assert abs(r.ApproxDistinctReviewers - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_marts_do_not_read_texts(spark, sf001):
+    from lakeward.plans import table_jobs
+
+    plan = table_jobs.yearly_review_trends(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any("Text:" in line or "Summary:" in line for line in schemas)

@@ -117,3 +117,35 @@ def test_upsert_stream_equals_batch_merge_and_survives_replay(spark, tmp_dir):
     upsert.merge_by_id(spark, _typed(spark, root), f"{tmp_dir}/s", f"{tmp_dir}/sq", TEST_SALT)
     assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/s").collect()) == streamed
     assert {r.Id: r.HelpfulnessDenominator for r in cleaning.read_processed(spark, f"{tmp_dir}/s").collect()}[2] == 1
+
+
+def test_merge_empties_the_year_that_an_id_leaves(spark, tmp_dir):
+    moved = {
+        "a.csv": ("2012-11-01T00:00:00", [HEADER, "1,B1,U1,N1,1,2,5,946684800,s1,t1"]),
+        "b.csv": ("2012-12-01T00:00:00", [HEADER, "1,B1,U1,N1,1,2,5,1325376000,s1,t1"]),
+    }
+    typed = _typed(spark, write_landed(f"{tmp_dir}/landed", moved))
+    for name in ("a.csv", "b.csv"):
+        upsert.merge_by_id(spark, typed.filter(F.col("file_name") == name), f"{tmp_dir}/z", f"{tmp_dir}/q", TEST_SALT)
+    assert [(r.Id, r.ReviewYear) for r in cleaning.read_processed(spark, f"{tmp_dir}/z").collect()] == [(1, 2012)]
+
+
+def test_stream_reads_files_that_arrive_with_old_time_stamps(spark, tmp_dir):
+    def run():
+        ingest.start_ingest(
+            spark, f"{tmp_dir}/landed", f"{tmp_dir}/z", f"{tmp_dir}/q", f"{tmp_dir}/c", TEST_SALT
+        ).awaitTermination()
+
+    write_landed(f"{tmp_dir}/landed", {"new.csv": ("2013-01-20T00:00:00", [HEADER, "1,B1,U1,N1,1,2,5,946684800,s,t"])})
+    run()
+    write_landed(f"{tmp_dir}/landed", {"old.csv": ("2012-06-01T00:00:00", [HEADER, "2,B1,U1,N1,1,2,5,946684800,s,t"])})
+    run()
+    assert sorted(r.Id for r in cleaning.read_processed(spark, f"{tmp_dir}/z").collect()) == [1, 2]
+
+
+def test_header_only_file_is_reported(spark, tmp_dir):
+    from lakeward.plans import landed
+
+    root = write_landed(f"{tmp_dir}/landed", {"empty.csv": ("2013-01-20T00:00:00", [HEADER]), **FILES})
+    report = {r.file_name: r for r in landed.quarantine_rate_by_file(spark, root).collect()}
+    assert len(report) == 5 and report["empty.csv"].rows == 0 and report["empty.csv"].quarantine_rate is None
