@@ -63,8 +63,13 @@ def _block_words(block: TextBlock) -> BlockWords:
     if "letters" not in _cache:
         _cache["letters"] = _alphabet()
     codes = np.frombuffer(block.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
-    # Letters beyond 16 bits share the codes of a rarely used range.
-    chars = _cache["letters"][np.where(codes < 1 << 16, codes, 0x3400 + codes % 4096)]
+    beyond = np.flatnonzero(codes >= 1 << 16)
+    if len(beyond):
+        # Letters beyond 16 bits share the codes of a rarely used range.
+        distinct, where = np.unique(codes[beyond], return_inverse=True)
+        codes = codes.copy()
+        codes[beyond] = np.array([0x3400 + c % 4096 if chr(c).isalpha() else 0 for c in distinct.tolist()], dtype=np.uint32)[where]
+    chars = _cache["letters"][codes]
     heads = np.zeros(len(block.data) + 1, dtype=np.int64)
     np.cumsum((block.data & 0xC0) != 0x80, out=heads[1:])
     offsets = np.minimum(heads[block.offsets], len(chars))
