@@ -25,7 +25,7 @@ from lakeward.llm.textscan import RangeHashes, TextBlock, text_blocks
 
 SPACE = 0x2581  # how pieces write a space
 _FILTER_BITS = 20
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 18
 
 
 def _code_points(text: str) -> np.ndarray:
