@@ -234,7 +234,7 @@ def salted_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review with its reviewer id replaced by the salted SHA-256 hash."""
     df = reviews(spark, tables_dir)
     salt = masking_salt(spark)
-    masking.hide_in_plans(df, salt)
+    masking.hide_in_plans(df)
     return df.withColumn("UserId", masking.salted_hash("UserId", salt))
 
 
