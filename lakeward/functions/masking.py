@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.schema import REDACTION_TOKEN
@@ -15,10 +15,12 @@ _HASHING = r"sha2\(.*?, 256\)"
 def salted_hash(col: Column | str, salt: str) -> Column:
     """Lower-case hex SHA-256 of the value's UTF-8 bytes followed by the salt.
 
-    A NULL value stays NULL; an empty one hashes the salt alone.
+    A NULL value stays NULL; an empty one hashes the salt alone. The salt is a
+    one-row table's value: a literal would show in plans and event logs.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sha2(F.concat(c, F.lit(salt)), 256)
+    hidden = SparkSession.active().createDataFrame([(salt,)], "salt string").scalar()
+    return F.sha2(F.concat(c, hidden), 256)
 
 
 def hide_in_plans(df: DataFrame) -> None:
