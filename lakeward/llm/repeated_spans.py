@@ -235,7 +235,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         return F.min("digest").over(group) != F.max("digest").over(group)
 
     compared = (
-        rows.withColumn("start", F.expr("shiftright(place, 16) & 4294967295"))
+        # Dealt out as they are: columns made before the shuffle would double it.
+        rows.repartition("key")
+        .withColumn("start", F.expr("shiftright(place, 16) & 4294967295"))
         .withColumn("first", F.min(F.when(is_open, here)).over(Window.partitionBy("key", "digest")))
         .withColumn("repeated", (F.col("kind") == REPEATED) | (is_open & (here > F.col("first"))))
         .withColumn("frequent", (F.col("kind") == DIFFERS) | (F.max("kind").over(anchor) == MARKER))
@@ -260,8 +262,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     )
     concerned = membership_filter(settled.filter(~F.col("repeated")).select(F.xxhash64("doc_id").alias("id_hash")), "id_hash")
     windows = _with_texts(docs, unclear, "inner", concerned).mapInArrow(_windows, f"key bigint, {place}, known boolean")
-    found = windows.withColumn("first", F.min(here).over(anchor)).filter(F.col("known") | (here > F.col("first")))
-    return settled.filter("repeated").select(*_PLACE).unionByName(found.select(*_PLACE))
+    found = windows.repartition("key").withColumn("first", F.min(here).over(anchor)).filter(F.col("known") | (here > F.col("first")))
+    return settled.filter("repeated").select(*_PLACE).unionByName(staged(found.select(*_PLACE), "repeated-windows"))
 
 
 def _with_texts(docs: DataFrame, found: DataFrame, how: str, concerned: np.ndarray | None = None) -> DataFrame:
