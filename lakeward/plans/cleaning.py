@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.features import derive_review_features
 from lakeward.functions.masking import mask_personal_fields
-from lakeward.operators.quality import dedup_by_key, enforce_gate, rejection
-from lakeward.schema import DEFAULT_MIN_RETAINED, PARTITION_COLUMN, PROCESSED_COLUMNS, REVIEW_COLUMNS
+from lakeward.operators.quality import dedup_by_key, default_survivor_order, enforce_gate, rejection
+from lakeward.schema import (
+    DEFAULT_MIN_RETAINED,
+    PARTITION_COLUMN,
+    PROCESSED_COLUMNS,
+    REVIEW_COLUMNS,
+    SOURCE_LANDED_AT,
+)
 from lakeward.sources.readers import read_processed_zone
 from lakeward.sources.sinks import write_parquet_partitioned, write_quarantine
 from lakeward.workspace import paths_overlap
@@ -50,12 +56,17 @@ def process_valid(valid: DataFrame, salt: str) -> DataFrame:
     """Valid review rows to processed rows: dedup by Id, mask, derive, in zone order.
 
     Rows may come without the text columns. Copies are ordered by those last, so
-    the other columns of the result stay the same.
+    the other columns of the result stay the same. Rows with landed_at keep it as
+    SourceLandedAt, of equal copies the latest.
     """
     columns = [c for c in REVIEW_COLUMNS if c in valid.columns]
-    deduped = dedup_by_key(valid.select(*columns), ("Id",))
+    landed = [c for c in ("landed_at",) if c in valid.columns]
+    order = default_survivor_order(valid.select(*columns), ("Id",)) + [F.col(c).desc() for c in landed]
+    deduped = dedup_by_key(valid.select(*columns, *landed), ("Id",), order)
     processed = derive_review_features(mask_personal_fields(deduped, salt))
-    return processed.select(*(c for c in PROCESSED_COLUMNS if c in processed.columns))
+    return processed.select(
+        *(c for c in PROCESSED_COLUMNS if c in processed.columns), *(F.col(c).alias(SOURCE_LANDED_AT) for c in landed)
+    )
 
 
 def _stage_metrics() -> list:
@@ -124,19 +135,22 @@ def run_cleaning(
     times years. It costs one extra shuffle and saves every later read from
     millions of small files. Rejected rows are kept unmasked so they can be
     replayed; ``mask_quarantine`` hashes and redacts them like processed rows.
+    If ``raw`` has file_name and landed_at, both zones keep where their rows came
+    from, which later merges need.
     """
     for p in input_paths:
         for out in (processed_path, quarantine_root):
             if paths_overlap(p, out):
                 raise ValueError(f"output {out} overlaps input {p}")
-    flagged = raw.select(*REVIEW_COLUMNS).withColumn("_rejected", rejection())
+    origin = [c for c in ("file_name", "landed_at") if c in raw.columns]
+    flagged = raw.select(*REVIEW_COLUMNS, *origin).withColumn("_rejected", rejection())
     if persist_input:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The quarantine write reads every row, so the stage counts ride on it.
         stages = Observation(f"stages-{uuid.uuid4().hex}")
         observed = flagged.observe(stages, *_stage_metrics())
-        rejects = observed.filter(F.col("_rejected")).drop("_rejected")
+        rejects = observed.filter(F.col("_rejected")).drop("_rejected").withColumnRenamed("file_name", "source_file")
         if mask_quarantine:
             rejects = mask_personal_fields(rejects, salt)
         written_rejects = write_quarantine(rejects, quarantine_root)

@@ -26,7 +26,7 @@ def raw_to_processed(
     min_retained: float = DEFAULT_MIN_RETAINED,
 ) -> cleaning.CleaningCounts:
     """Typed read of every landed file, then the cleaning job."""
-    raw = readers.csv_scan_typed(spark, landing_root)
+    raw = readers.read_landed_csv(spark, landing_root, file_info=True)
     return cleaning.run_cleaning(
         raw, processed_path, quarantine_root, salt, min_retained, input_paths=(landing_root,)
     )

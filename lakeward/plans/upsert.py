@@ -16,18 +16,23 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lakeward.functions.features import derive_review_features
 from lakeward.functions.masking import mask_personal_fields
 from lakeward.operators.quality import dedup_by_key, default_survivor_order, rejection
-from lakeward.schema import PARTITION_COLUMN, PROCESSED_COLUMNS, PROCESSED_SCHEMA, REVIEW_COLUMNS
-from lakeward.sources.sinks import quarantine_folder
-from lakeward.workspace import ensure_checkpoint_dir
+from lakeward.schema import (
+    PARTITION_COLUMN,
+    PROCESSED_COLUMNS,
+    PROCESSED_SCHEMA,
+    QUARANTINE_SCHEMA,
+    REVIEW_COLUMNS,
+    SOURCE_LANDED_AT,
+)
+from lakeward.sources.sinks import quarantine_files, read_if_present
+from lakeward.workspace import ensure_checkpoint_dir, staged
 
 log = logging.getLogger("lakeward.upsert")
 
-SOURCE_LANDED_AT = "SourceLandedAt"
 STORED_SCHEMA = T.StructType(
     list(PROCESSED_SCHEMA.fields) + [T.StructField(SOURCE_LANDED_AT, T.TimestampType())]
 )
@@ -35,12 +40,7 @@ _STORED_COLUMNS = list(PROCESSED_COLUMNS) + [SOURCE_LANDED_AT]
 
 
 def _stored(spark: SparkSession, zone_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(zone_path).select(*_STORED_COLUMNS)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORED_SCHEMA).select(*_STORED_COLUMNS)
+    return read_if_present(spark, zone_path, STORED_SCHEMA).select(*_STORED_COLUMNS)
 
 
 def latest_copies(incoming: DataFrame, salt: str) -> DataFrame:
@@ -61,19 +61,21 @@ def merge_by_id(
 ) -> dict[str, int]:
     """Apply typed rows (with file_name and landed_at) to the processed zone.
 
-    Rejected rows go to quarantine under their source file's folder, replaced
-    on re-application. Valid rows insert new Ids and replace stored rows whose
+    The incoming rows are parsed once and staged. Rejected rows go to quarantine,
+    where those of a file applied before are replaced. Valid rows insert new Ids and replace stored rows whose
     file landed no later. Returns counts of rejected, winning and touched-year rows.
     """
     ensure_checkpoint_dir(spark)
-    flagged = incoming.withColumn("_rejected", rejection())
-    (
-        flagged.filter("_rejected")
-        .select(*REVIEW_COLUMNS, F.col("file_name").alias("source_file"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(quarantine_folder(quarantine_root))
+    flagged = staged(
+        incoming.select(*REVIEW_COLUMNS, F.col("file_name").alias("source_file"), "landed_at").withColumn(
+            "_rejected", rejection()
+        ),
+        "merge-input",
+    )
+    quarantine_files(
+        flagged.filter("_rejected").select(*QUARANTINE_SCHEMA.names),
+        flagged.select("source_file").distinct(),
+        quarantine_root,
     )
     updates = latest_copies(flagged.filter(~F.col("_rejected")), salt)
     stored = _stored(spark, zone_path)

@@ -91,3 +91,12 @@ YEARLY_MART = "yearly_review_trends"
 HELPFULNESS_MART = "helpfulness_by_score_band"
 COHORT_MART = "top_reviewer_cohort"
 MART_NAMES = (YEARLY_MART, HELPFULNESS_MART, COHORT_MART)
+
+# Arrival time of the file that a processed row came from; kept in the zone for merges.
+SOURCE_LANDED_AT = "SourceLandedAt"
+
+# Rejects keep the landed file they came from, where it is known.
+QUARANTINE_SCHEMA = T.StructType(
+    list(REVIEW_SCHEMA.fields)
+    + [T.StructField("source_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
+)

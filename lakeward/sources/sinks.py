@@ -1,41 +1,79 @@
 """Writers for the raw, quarantine, processed and curated zones.
 
-Every write replaces its target. Partitioned writes use static overwrite so the
-whole processed root is replaced, whatever the session's overwrite mode.
+Writes that replace a folder compute all rows into a new folder beside it first.
+A job that fails on the way leaves the old rows as they were. Partitioned writes
+use static overwrite so the whole processed root is replaced, whatever the
+session's overwrite mode.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, SCHEMA_VIOLATION_RULE
+from lakeward.schema import PARTITION_COLUMN, QUARANTINE_SCHEMA, REVIEW_COLUMNS, SCHEMA_VIOLATION_RULE
 
+log = logging.getLogger("lakeward.sinks")
 
-def write_parquet(df: DataFrame, path: str) -> int:
-    """Replace ``path`` with ``df`` as unpartitioned Parquet; return rows written."""
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none if the folder does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _replace(df: DataFrame, path: str, *partition_columns: str) -> int:
+    """Replace ``path`` with ``df``; return rows written.
+
+    The last step only copies finished rows. If even that fails, they stay in
+    the new folder, which the log names.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    beside = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}" if parent else f"_{name}-{uuid.uuid4().hex[:12]}"
     obs = Observation(f"written-{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_columns).parquet(beside)
+    except Exception:
+        _remove_own_folder(spark, beside)
+        raise
+    finished = spark.read.schema(df.schema).parquet(beside).select(*[F.col(f"`{c}`") for c in df.columns])
+    try:
+        finished.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            *partition_columns
+        ).parquet(path)
+    except Exception:
+        log.error("could not replace %s; its new rows are in %s", path, beside)
+        raise
+    _remove_own_folder(spark, beside)
     return int(obs.get["rows"])
 
 
+def write_parquet(df: DataFrame, path: str) -> int:
+    """Replace ``path`` with ``df`` as unpartitioned Parquet; return rows written."""
+    return _replace(df, path)
+
+
 def write_parquet_partitioned(df: DataFrame, path: str, column: str = PARTITION_COLUMN) -> int:
     """Replace everything under ``path`` with ``df``, one folder per ``column`` value.
 
     NULL values go to the default partition folder. Returns rows written.
     """
-    obs = Observation(f"written-{uuid.uuid4().hex}")
-    (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    return int(obs.get["rows"])
+    return _replace(df, path, column)
 
 
 def quarantine_folder(quarantine_root: str, rule: str = SCHEMA_VIOLATION_RULE) -> str:
@@ -51,6 +89,26 @@ def write_quarantine(rejected: DataFrame, quarantine_root: str, rule: str = SCHE
     return write_parquet(rejected, quarantine_folder(quarantine_root, rule))
 
 
+def quarantine_files(
+    rejected: DataFrame, files: DataFrame, quarantine_root: str, rule: str = SCHEMA_VIOLATION_RULE
+) -> None:
+    """Add the rejects of some landed files to quarantine; each file's are there once.
+
+    ``rejected`` has the columns of QUARANTINE_SCHEMA, and ``files`` the
+    source_file of every file applied, also of those without rejects. What
+    quarantine held of these files is replaced, so a file may be applied again,
+    or land again with its errors mended. Other rejects stay.
+    """
+    spark = rejected.sparkSession
+    folder = quarantine_folder(quarantine_root, rule)
+    stored = read_if_present(spark, folder, QUARANTINE_SCHEMA)
+    if stored.join(files, "source_file", "left_semi").isEmpty():
+        rejected.write.mode("append").parquet(folder)
+        return
+    others = stored.join(files, "source_file", "left_anti").select(*rejected.columns)
+    write_parquet(others.unionByName(rejected), folder)
+
+
 def append_parquet(df: DataFrame, path: str, partition_column: str | None = None) -> None:
     """Append ``df`` to a Parquet folder, partitioned when a column is given."""
     writer = df.write.mode("append")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -52,6 +52,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/lakeward-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared root and read it back, so that later steps do not compute it again."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def paths_overlap(a: str, b: str) -> bool:
     """True when one path lies inside the other."""
     a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"

@@ -138,3 +138,19 @@ def test_quarantine_can_be_masked(spark, tmp_dir):
     cleaning.run_cleaning(spark.createDataFrame(DEMO, SCHEMA), f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT, mask_quarantine=True)
     rows = spark.read.parquet(f"{tmp_dir}/q/rule=schema_violation").collect()
     assert {r.ProfileName for r in rows} == {"REDACTED"} and all(len(r.UserId) == 64 for r in rows)
+
+
+@pytest.mark.parametrize("balance", [True, False])
+def test_write_that_fails_leaves_the_old_zone(spark, tmp_dir, monkeypatch, balance):
+    raw = spark.createDataFrame(DEMO, SCHEMA)
+    cleaning.run_cleaning(raw, f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT)
+    before = multiset(cleaning.read_processed(spark, f"{tmp_dir}/p").collect())
+    process = cleaning.process_valid
+
+    def failing(valid, salt):
+        return process(valid, salt).withColumn("Summary", F.raise_error(F.lit("made-up failure")).cast("string"))
+
+    monkeypatch.setattr(cleaning, "process_valid", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        cleaning.run_cleaning(raw, f"{tmp_dir}/p", f"{tmp_dir}/q", TEST_SALT, balance_files=balance)
+    assert multiset(cleaning.read_processed(spark, f"{tmp_dir}/p").collect()) == before

@@ -35,3 +35,13 @@ def test_clean_command_and_header_check(spark, tmp_dir, monkeypatch):
     assert main(["clean", "--landing", root, "--processed", f"{tmp_dir}/p", "--quarantine", f"{tmp_dir}/q", "--check-header"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/p").count() == 1
     assert spark.read.parquet(f"{tmp_dir}/q/rule=schema_violation").count() == 1
+
+
+def test_land_command_fills_the_raw_zone_and_logs_skipped_records(spark, tmp_dir):
+    from .files import HEADER, write_landed
+
+    # Made-up landed file whose second record lacks fields.
+    root = write_landed(f"{tmp_dir}/landed", {"a.csv": ("2012-11-01T00:00:00", [HEADER, "1,B,U,N,0,0,5,0,s,t", "2,B,U"])})
+    assert main(["land", "--landing", root, "--raw", f"{tmp_dir}/raw", "--log", f"{tmp_dir}/log"]) == 0
+    assert [f for f in os.listdir(f"{tmp_dir}/raw") if f.endswith(".txt")]
+    assert [r.record for r in spark.read.parquet(f"{tmp_dir}/log").collect()] == ["2,B,U"]

@@ -1,4 +1,5 @@
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,3 +150,46 @@ def test_header_only_file_is_reported(spark, tmp_dir):
     root = write_landed(f"{tmp_dir}/landed", {"empty.csv": ("2013-01-20T00:00:00", [HEADER]), **FILES})
     report = {r.file_name: r for r in landed.quarantine_rate_by_file(spark, root).collect()}
     assert len(report) == 5 and report["empty.csv"].rows == 0 and report["empty.csv"].quarantine_rate is None
+
+
+def test_streams_repeat_nothing_when_a_written_batch_runs_again(spark, tmp_dir):
+    root = write_landed(f"{tmp_dir}/landed", FILES)
+
+    def run(progress):
+        ingest.start_ingest(spark, root, f"{tmp_dir}/p", f"{tmp_dir}/q", f"{progress}/1", TEST_SALT).awaitTermination()
+        ingest.start_quarantine_monitor(spark, root, f"{tmp_dir}/report", f"{progress}/2").awaitTermination()
+        folders = (f"{tmp_dir}/p", f"{tmp_dir}/q/rule=schema_violation", f"{tmp_dir}/report")
+        return [multiset(spark.read.parquet(f).collect()) for f in folders]
+
+    before = run(f"{tmp_dir}/c")
+    # As after a stop between the data and the marks: neither Spark nor the writers know of the batch.
+    shutil.copytree(f"{tmp_dir}/c", f"{tmp_dir}/stopped", ignore=shutil.ignore_patterns("commits", "_sink_commits"))
+    assert run(f"{tmp_dir}/stopped") == before
+
+
+def test_older_file_merged_after_a_clean_changes_nothing(spark, tmp_dir):
+    from lakeward.plans import landed
+
+    root = write_landed(f"{tmp_dir}/landed", {n: FILES[n] for n in FILES if "update" in n})
+    landed.raw_to_processed(spark, root, f"{tmp_dir}/z", f"{tmp_dir}/q", TEST_SALT)
+    write_landed(root, FILES)
+    typed = _typed(spark, root)
+    upsert.merge_by_id(spark, typed.filter(F.col("file_name").endswith("export_1.csv")), f"{tmp_dir}/z", f"{tmp_dir}/q", TEST_SALT)
+    votes = {r.Id: r.HelpfulnessDenominator for r in cleaning.read_processed(spark, f"{tmp_dir}/z").collect()}
+    assert votes == {1: 2, 2: 1}
+
+
+def test_quarantine_of_clean_and_merge_reads_as_one_and_follows_mended_files(spark, tmp_dir):
+    from lakeward.plans import landed
+
+    def rejects():
+        return sorted((r.source_file, r.ProductId) for r in spark.read.parquet(f"{tmp_dir}/q/rule=schema_violation").collect())
+
+    # Made-up files: each has one review without a score; then the second lands again, mended.
+    good, bad = "1,B1,U1,N1,0,0,5,0,s,t", "2,B2,U1,N1,0,0,,0,s,t"
+    root = write_landed(f"{tmp_dir}/landed", {"a.csv": ("2012-11-01T00:00:00", [HEADER, good, bad])})
+    landed.raw_to_processed(spark, root, f"{tmp_dir}/z", f"{tmp_dir}/q", TEST_SALT)
+    for last, expected in ((bad, [("a.csv", "B2"), ("b.csv", "B2")]), (good, [("a.csv", "B2")])):
+        write_landed(root, {"b.csv": ("2012-12-01T00:00:00", [HEADER, good, last])})
+        upsert.merge_by_id(spark, _typed(spark, root).filter("file_name = 'b.csv'"), f"{tmp_dir}/z", f"{tmp_dir}/q", TEST_SALT)
+        assert rejects() == expected
