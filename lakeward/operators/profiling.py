@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeward.functions.casts import lenient_bigint, lenient_int
 
@@ -218,9 +219,21 @@ def profile_json(report: DataFrame) -> DataFrame:
     )
 
 
-def write_profile(report: DataFrame, path: str) -> None:
-    """Write the one-row profile as a single JSON document."""
+def write_profile(report: DataFrame, path: str) -> DataFrame:
+    """Write the one-row profile as a single JSON document; return the written row.
+
+    The profile is computed once, so document and row agree in every field.
+    """
     profile_json(report).coalesce(1).write.mode("overwrite").text(path)
+    # JSON has only text as map keys.
+    scores = F.transform_keys("score_distribution", lambda score, _: score.cast("int"))
+    written = T.StructType(
+        [
+            T.StructField(f.name, T.MapType(T.StringType(), T.LongType()) if f.name == "score_distribution" else f.dataType)
+            for f in report.schema.fields
+        ]
+    )
+    return report.sparkSession.read.schema(written).json(path).withColumn("score_distribution", scores)
 
 
 # DuckDB SQL stating what the profile parts compute over a ``reviews`` table

@@ -171,24 +171,26 @@ def csv_field_count(record: Column | str) -> Column:
 
 
 def quarantine_rate_by_file(
-    typed: DataFrame, expected_fields: int = 10, corrupt_column: str = "_corrupt_record"
+    typed: DataFrame, files: DataFrame, expected_fields: int = 10, corrupt_column: str = "_corrupt_record"
 ) -> DataFrame:
     """Per landed file: rows read, rows quarantined, records with a wrong field count.
 
     ``typed`` is a typed read with file_name, landed_at and the corrupt-record
-    column. A wrong field count always marks a record corrupt, so only corrupt
-    records are re-split.
+    column, and ``files`` lists file_name and landed_at of every file. Files without
+    any record, such as a header alone, count 0 rows and have no rate. A wrong
+    field count always marks a record corrupt, so only corrupt records are re-split.
     """
     wrong_count = F.col(corrupt_column).isNotNull() & (
         csv_field_count(corrupt_column) != expected_fields
     )
+    counts = typed.groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(rejection()).alias("quarantined"),
+        F.count_if(wrong_count).alias("bad_field_count"),
+    )
     return (
-        typed.groupBy("file_name", "landed_at")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(rejection()).alias("quarantined"),
-            F.count_if(wrong_count).alias("bad_field_count"),
-        )
+        files.join(counts, ["file_name", "landed_at"], "left")
+        .na.fill(0, ["rows", "quarantined", "bad_field_count"])
         .withColumn("quarantine_rate", F.try_divide(F.col("quarantined").cast("double"), F.col("rows").cast("double")))
     )
 

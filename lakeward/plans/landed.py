@@ -74,17 +74,11 @@ def quarantine_reasons(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def quarantine_rate_by_file(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Per landed file: rows, quarantined rows, wrong field counts and the rate.
-
-    Files without any record, such as a header alone, count 0 rows and have no rate.
-    """
+    """Per landed file: rows, quarantined rows, wrong field counts and the rate."""
     typed = readers.read_landed_csv(spark, landing_root, file_info=True, keep_corrupt=True)
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_root)
-        .select(readers.relative_file_name(landing_root).alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"))
-    )
-    report = quality.quarantine_rate_by_file(typed)
-    return files.join(report, ["file_name", "landed_at"], "left").na.fill(0, ["rows", "quarantined", "bad_field_count"])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_root)
+    listed = readers.with_file_info(files, landing_root).select("file_name", "landed_at")
+    return quality.quarantine_rate_by_file(typed, listed)
 
 
 def lenient_casts(spark: SparkSession, landing_root: str) -> DataFrame:

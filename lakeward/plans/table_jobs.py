@@ -364,8 +364,7 @@ def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row profile of the reviews table, also written as one JSON document."""
     path = f"{tables_dir}/reviews.parquet"
     report = profiling.profile_dataset(readers.scan_by_format(spark, path, "parquet"), path, "parquet")
-    profiling.write_profile(report, f"{new_run_dir(spark, 'profile')}/profile")
-    return report
+    return profiling.write_profile(report, f"{new_run_dir(spark, 'profile')}/profile")
 
 
 # Landing records

@@ -9,6 +9,7 @@ discovery). A field that does not parse becomes NULL and its row survives.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +73,14 @@ def read_landed_csv(
     root: str,
     schema: T.StructType = REVIEW_SCHEMA,
     *,
+    files: list[str] | None = None,
     file_info: bool = False,
     keep_corrupt: bool = False,
     check_header: bool = False,
 ) -> DataFrame:
     """Every CSV file under ``root``, header skipped, columns bound by position.
 
+    With ``files``, full paths below ``root``, only those are read.
     ``keep_corrupt`` adds ``_corrupt_record``: the record text of rows with a
     wrong field count or an unparseable field. ``check_header`` makes Spark
     compare each file's header names with the schema and fail on a mismatch,
@@ -86,7 +89,9 @@ def read_landed_csv(
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     if check_header:
         full = schema
-    df = _landed_csv_reader(spark, full, check_header=check_header).csv(root)
+    df = _landed_csv_reader(spark, full, check_header=check_header).csv(
+        root if files is None else [re.sub(r"([{}\[\]*?\\])", r"\\\1", f) for f in files]
+    )
     if file_info:
         df = with_file_info(df, root)
     cols = [f.name for f in schema.fields]

@@ -66,10 +66,12 @@ def test_profile_dataset_one_row_and_json(spark, sf001, tmp_dir):
     assert r.null_counts["Id"] == df.filter("Id IS NULL").count()
     assert sum(r.score_distribution.values()) == df.filter("Score IS NOT NULL").count()
     assert r.candidate_pii_columns == ["UserId", "ProfileName"]
-    profiling.write_profile(report, f"{tmp_dir}/profile")
+    written = profiling.write_profile(report, f"{tmp_dir}/profile").first()
     text = "".join(x.value for x in spark.read.text(f"{tmp_dir}/profile").collect())
     doc = json.loads(text)
     assert doc["row_count"] == r.row_count and doc["format"] == "parquet"
+    assert doc["profiled_at_utc"] == written.profiled_at_utc
+    assert written.asDict(True) == {**r.asDict(True), "profiled_at_utc": written.profiled_at_utc}
 
 
 @pytest.mark.parametrize("fmt", ["xml", "CSV", "Parquet", ""])

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators.marts import yearly_review_trends
-from lakeward.operators.quality import quarantine_rate_by_file
-from lakeward.plans import cleaning, upsert
+from lakeward.plans import cleaning, landed, upsert
 from lakeward.sources import readers
 from lakeward.streaming import ingest
 
@@ -104,7 +103,7 @@ def test_stream_quarantine_monitor_equals_batch(spark, sf001, tmp_dir):
     args = (spark, root, f"{tmp_dir}/report", f"{tmp_dir}/ck")
     ingest.start_quarantine_monitor(*args).awaitTermination()
     ingest.start_quarantine_monitor(*args).awaitTermination()
-    batch = quarantine_rate_by_file(readers.read_landed_csv(spark, root, file_info=True, keep_corrupt=True)).collect()
+    batch = landed.quarantine_rate_by_file(spark, root).collect()
     assert multiset(spark.read.parquet(f"{tmp_dir}/report").collect()) == multiset(batch)
 
 
@@ -145,11 +144,13 @@ def test_stream_reads_files_that_arrive_with_old_time_stamps(spark, tmp_dir):
 
 
 def test_header_only_file_is_reported(spark, tmp_dir):
-    from lakeward.plans import landed
-
-    root = write_landed(f"{tmp_dir}/landed", {"empty.csv": ("2013-01-20T00:00:00", [HEADER]), **FILES})
-    report = {r.file_name: r for r in landed.quarantine_rate_by_file(spark, root).collect()}
-    assert len(report) == 5 and report["empty.csv"].rows == 0 and report["empty.csv"].quarantine_rate is None
+    # A name with white space and signs that could be read as a pattern.
+    root = write_landed(f"{tmp_dir}/landed", {"no rows [1]+.csv": ("2013-01-20T00:00:00", [HEADER]), **FILES})
+    ingest.start_quarantine_monitor(spark, root, f"{tmp_dir}/report", f"{tmp_dir}/ck").awaitTermination()
+    for found in (landed.quarantine_rate_by_file(spark, root), spark.read.parquet(f"{tmp_dir}/report")):
+        report = {r.file_name: r for r in found.collect()}
+        empty = report["no rows [1]+.csv"]
+        assert len(report) == 5 and empty.rows == 0 and empty.quarantine_rate is None
 
 
 def test_streams_repeat_nothing_when_a_written_batch_runs_again(spark, tmp_dir):
@@ -168,8 +169,6 @@ def test_streams_repeat_nothing_when_a_written_batch_runs_again(spark, tmp_dir):
 
 
 def test_older_file_merged_after_a_clean_changes_nothing(spark, tmp_dir):
-    from lakeward.plans import landed
-
     root = write_landed(f"{tmp_dir}/landed", {n: FILES[n] for n in FILES if "update" in n})
     landed.raw_to_processed(spark, root, f"{tmp_dir}/z", f"{tmp_dir}/q", TEST_SALT)
     write_landed(root, FILES)
@@ -180,8 +179,6 @@ def test_older_file_merged_after_a_clean_changes_nothing(spark, tmp_dir):
 
 
 def test_quarantine_of_clean_and_merge_reads_as_one_and_follows_mended_files(spark, tmp_dir):
-    from lakeward.plans import landed
-
     def rejects():
         return sorted((r.source_file, r.ProductId) for r in spark.read.parquet(f"{tmp_dir}/q/rule=schema_violation").collect())
 
