@@ -26,6 +26,8 @@ from lakeward.llm.textscan import RangeHashes, TextBlock, text_blocks
 SPACE = 0x2581  # how pieces write a space
 _FILTER_BITS = 20
 _CACHED_WORDS = 1 << 18
+_TABLE_CELLS = 1 << 20  # a word of n characters takes n + 1
+_BLOCK_BYTES = 1 << 19  # encoding takes some hundred times the memory of a block
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -171,7 +173,25 @@ class PieceCodec:
         """Pieces of words: all in a row, and how many each word has. A character without a piece is -1 - its code."""
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[order], lengths[order]
-        hashes, size = self._hashes(codes), int(lengths[0]) if len(lengths) else 0
+        hashes, pieces, places, first = self._hashes(codes), [], [], 0
+        while first < len(starts):
+            # Words of about the same length advance together, as many as the tables have room for.
+            stop = first + max(1, _TABLE_CELLS // (int(lengths[first]) + 1))
+            some = slice(first, stop)
+            self._advance(codes, hashes, starts[some], lengths[some], order[some], pieces, places)
+            first = stop
+        if not pieces:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        place = np.concatenate(places)
+        in_order = np.argsort(place)
+        return np.concatenate(pieces)[in_order], np.bincount(place >> 32, minlength=len(starts))
+
+    def _advance(
+        self, codes: np.ndarray, hashes: RangeHashes, starts: np.ndarray, lengths: np.ndarray, names: np.ndarray,
+        pieces: list[np.ndarray], places: list[np.ndarray],
+    ) -> None:
+        """Solve words given longest first; add their pieces, and where each stands: the word's name, then its end."""
+        size = int(lengths[0])
         last = np.full((size + 1, len(starts)), -1, dtype=np.int64)  # the piece that ends here
         back = np.ones((size + 1, len(starts)), dtype=np.int32)  # and its length
         active = np.searchsorted(-lengths, -np.arange(size + 1), "right")
@@ -194,18 +214,13 @@ class PieceCodec:
                 open_ = np.delete(open_, maybe)
                 if not len(open_):
                     break
-        ends, words, pieces, places = lengths.astype(np.int64), np.arange(len(starts)), [], []
+        ends, words = lengths.astype(np.int64), np.arange(len(starts))
         while len(words):
             piece = last[ends, words]
             pieces.append(np.where(piece < 0, -1 - codes[starts[words] + ends - 1].astype(np.int64), piece))
-            places.append(order[words] << 32 | ends)
+            places.append(names[words] << 32 | ends)
             ends = ends - back[ends, words]
             words, ends = words[ends > 0], ends[ends > 0]
-        if not pieces:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        place = np.concatenate(places)
-        in_order = np.argsort(place)
-        return np.concatenate(pieces)[in_order], np.bincount(place >> 32, minlength=len(starts))
 
     def encoder(self) -> Encoder:
         return Encoder(self)
@@ -322,7 +337,7 @@ def encode(docs: DataFrame, codec: PieceCodec) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = codec.encoder()
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_BLOCK_BYTES):
             ids, counts = encoder.encode(block)
             source = block.data.tobytes()
             restored = [

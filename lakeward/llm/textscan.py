@@ -126,8 +126,8 @@ class Words:
         return total, at
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[TextBlock]:
-    """Cut Arrow batches into blocks of whole rows. A NULL text counts as empty."""
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """Cut Arrow batches into blocks of whole rows, of about ``size`` bytes. A NULL text counts as empty."""
     for batch in batches:
         texts = batch.column(column)
         if texts.null_count:
@@ -140,7 +140,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, dtype=np.uint8)
         at = 0
         while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield TextBlock(batch.slice(at, to - at), data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
             at = to
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ def test_chat_texts_read_back(spark):
     assert learned == ["\\", "\\\\\\</turn>", "é🙂\n", ""]
 
 
-def test_pieces_equal_the_library():
+@pytest.mark.parametrize("cells", [sentencepiece_codec._TABLE_CELLS, 100])
+def test_pieces_equal_the_library(monkeypatch, cells):
+    monkeypatch.setattr(sentencepiece_codec, "_TABLE_CELLS", cells)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, codec = sentencepiece.SentencePieceProcessor(model_file=path), sentencepiece_codec.PieceCodec(path)
     pick = random.Random(1)
