@@ -23,6 +23,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
+# An encoded token of 20 characters ends in at most six of padding (base32). With fewer others it is a line or a heading.
+LEAST_ENCODED = 14
 
 BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -162,7 +164,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.array_sort(F.concat(_kind(F.col("assign"), "assign"), _kind(F.col("access"), "access"), _kind(F.col("hex"), "hex"))).alias("known"),
         "tokens",
     )
-    free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    encoded = F.filter("tokens", lambda t: F.length(F.translate(t["match"], "=", "")) >= LEAST_ENCODED)
+    free = F.filter(encoded, lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     tested = F.transform(
         free,
         lambda t: F.struct(
