@@ -145,14 +145,16 @@ def _prefixes(frequent: np.ndarray, counts: np.ndarray) -> _ArrowMap:
             hashes, rows, ranks = hashes[chosen], sets.rows[chosen], ranks[chosen]
             ids, sizes = sets.ids[rows], sets.sizes[rows]
 
-            # The block's own pivot stands for the other holders of a frequent shingle.
+            # The block's own pivot stands for the other holders of a frequent shingle. It names itself as
+            # pivot, so that its row stays even if no other block has the shingle.
             by_shingle = np.lexsort((ids, ranks, hashes))
             _, where, n_holders = np.unique(hashes[by_shingle], return_index=True, return_counts=True)
             leaders = np.repeat(by_shingle[where], n_holders)
             pivots, many = np.empty(len(hashes), dtype=np.uint64), np.empty(len(hashes), dtype=bool)
             pivots[by_shingle] = ids[leaders]
-            many[by_shingle] = (np.repeat(n_holders, n_holders) >= _MANY) & (leaders != by_shingle)
-            keys = np.where(many, textscan.mix(hashes + textscan.mix(ids)), hashes)
+            many[by_shingle] = np.repeat(n_holders, n_holders) >= _MANY
+            follows = many & (pivots != ids)
+            keys = np.where(follows, textscan.mix(hashes + textscan.mix(ids)), hashes)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(to_signed(keys)),
@@ -258,7 +260,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .filter(F.col("met") | F.col("pivot").isNotNull())
         .select(
             F.coalesce("shingle", "key").alias("shingle"), "set_id", F.expr("shiftright(place, 32)").alias("size"),
-            rank.alias("rank"), F.expr("place & 15").alias("asked"), F.coalesce("pivot", "leader.set_id").alias("pivot"),
+            rank.alias("rank"), F.expr("place & 15").alias("asked"),
+            F.when(F.col("pivot") != F.col("set_id"), F.col("pivot")).otherwise(F.col("leader.set_id")).alias("pivot"),
         ),
         "shared-prefixes",
     )
