@@ -294,12 +294,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.set_id") < F.col("y.set_id")))
             & _fits(F.col("x.size"), F.col("x.rank"), F.col("y.size"), F.col("y.rank")),
         )
-        .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .agg(
-            F.count("*").alias("n"),
-            *(F.first(f"{side}.{c}").alias(f"{c}_{side}") for side in ("x", "y") for c in ("size", "asked")),
-        )
-        .filter(_enough(F.col("n"), F.col("size_x"), F.col("asked_x"), F.col("size_y"), F.col("asked_y")))
+        # Either side may be in a shingle's largest group, so a pair is counted by its smaller id first.
+        .select(F.array_sort(F.array(*(F.struct(*(f"{side}.{c}" for c in ("set_id", "size", "asked"))) for side in "xy"))).alias("pair"))
+        .select(*(F.col("pair")[k][c].alias(f"{c}_{side}") for k, side in enumerate("ab") for c in ("set_id", "size", "asked")))
+        .groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+        .agg(F.count("*").alias("n"), *(F.first(f"{c}_{side}").alias(f"{c}_{side}") for side in "ab" for c in ("size", "asked")))
+        .filter(_enough(F.col("n"), F.col("size_a"), F.col("asked_a"), F.col("size_b"), F.col("asked_b")))
     )
     groups = connected_components(links.unionByName(_verified(across, docs)))
     member = documents.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
