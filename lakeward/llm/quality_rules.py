@@ -20,12 +20,19 @@ from lakeward.llm import textscan
 from lakeward.llm.textscan import text_blocks
 
 WINDOW_WORDS = 5
-# Terms of abuse; a text that uses them is unfit for training whatever its form.
+# Terms of abuse. Any of them has harmless uses, so texts are judged by how many there are and how they differ.
 ABUSIVE_WORDS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+# First and last characters of scripts that put no spaces between words, with their punctuation:
+# Thai and Lao, Tibetan, Myanmar, Khmer, Chinese and Japanese (three ranges), full-width forms, rare Chinese characters.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xF900, 0xFAFF),
+    (0xFF00, 0xFFEF), (0x20000, 0x3FFFF),
+)
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
     "n_letters", "n_capitals", "n_exclamations", "n_abusive", "n_echoes",
+    "n_abusive_terms", "n_unspaced",
 )
 
 
@@ -45,8 +52,10 @@ RULES = (
     Rule("repeated_lines", "n_lines >= 4 AND 10 * n_dup_lines > 5 * n_lines"),
     Rule("capitals", "n_letters >= 20 AND 10 * n_capitals > 4 * n_letters"),
     Rule("exclamations", "10 * n_exclamations > 3 * n_words"),
-    Rule("word_length", "word_chars < 2 * n_words OR word_chars > 25 * n_words"),
-    Rule("abuse", "n_abusive > 0"),
+    # Characters of scripts without spaces make no word too short or too long.
+    Rule("word_length", "word_chars + n_unspaced < 2 * n_words OR word_chars - n_unspaced > 25 * n_words"),
+    # Several terms that make up half a percent of the words, or one that makes up a tenth.
+    Rule("abuse", "(n_abusive_terms > 1 AND 200 * n_abusive > n_words) OR 10 * n_abusive > n_words"),
     Rule("echoed_words", "10 * n_echoes > 3 * n_words"),
 )
 POLICIES = {
@@ -61,12 +70,24 @@ def policy_mask(policy: str) -> int:
     return sum(1 << names.index(name) for name in POLICIES[policy])
 
 
+def _unspaced_heads() -> np.ndarray:
+    """Which first two bytes of a UTF-8 character belong to a script without spaces."""
+    table = np.zeros(1 << 16, dtype=bool)
+    for first, last in UNSPACED:
+        # The second byte changes every 64 characters, or every 4,096 beyond 16 bits.
+        for code in range(first, last + 1, 64 if last < 1 << 16 else 4096):
+            head = chr(code).encode()
+            table[head[0] << 8 | head[1]] = True
+    return table
+
+
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    abusive = np.array([_word_hash(w) for w in ABUSIVE_WORDS], dtype=np.uint64)
+    abusive = np.sort(np.array([_word_hash(w) for w in ABUSIVE_WORDS], dtype=np.uint64))
     symbols, letters, capitals = (np.zeros(256, dtype=bool) for _ in range(3))
     symbols[list(b"#*$%&|<>")] = True
     capitals[65:91] = True
     letters[65:91] = letters[97:123] = True
+    unspaced = _unspaced_heads()
     for block in text_blocks(batches):
         n, data, offsets = len(block), block.data, block.offsets
         words = block.words(textscan.NOT_SPACE)
@@ -85,6 +106,10 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, again = textscan.repeated(block.hashes().of(starts, ends) + textscan.mix(line_rows.astype(np.uint64)))
 
         plain = block.words(textscan.ALPHANUMERIC, textscan.FOLDED_VALUES)
+        abuse = np.flatnonzero(np.isin(plain.hashes, abusive))
+        terms = np.unique(plain.rows[abuse] * len(abusive) + np.searchsorted(abusive, plain.hashes[abuse]))
+        heads = data.astype(np.uint16) << 8
+        heads[:-1] |= data[1:]
         echoes = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (words.rows[1:] == words.rows[:-1]))
         measured = {
             "n_words": words.counts,
@@ -96,8 +121,10 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_letters": textscan.sum_by_row(letters[data], offsets),
             "n_capitals": textscan.sum_by_row(capitals[data], offsets),
             "n_exclamations": textscan.sum_by_row(data == ord("!"), offsets),
-            "n_abusive": textscan.count_by_row(plain.rows[np.isin(plain.hashes, abusive)], n),
+            "n_abusive": textscan.count_by_row(plain.rows[abuse], n),
             "n_echoes": textscan.count_by_row(words.rows[echoes], n),
+            "n_abusive_terms": textscan.count_by_row(terms // len(abusive), n),
+            "n_unspaced": textscan.sum_by_row(unspaced[heads] & first_bytes, offsets),
         }
         yield pa.RecordBatch.from_arrays(
             [block.rows.column("doc_id"), *(pa.array(measured[m].astype(np.int64)) for m in MEASURES)],
