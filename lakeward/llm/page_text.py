@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -149,18 +149,65 @@ def infer_wrapper(pages: list[list[Block]]) -> list[Part]:
     return wrapper
 
 
-def _is_furniture(path: str) -> bool:
+def _named_container(path: str, around: Collection[str]) -> str | None:
+    """The outermost element around a block that is furniture by its names.
+
+    Names of the page, of its article and of what is ``around`` the main text
+    tell how the page is laid out ("has-sidebar"), not what the text is.
+    """
+    labels, in_article = path.split("/"), False
+    for k, label in enumerate(labels):
+        tag, *names = label.split(".")
+        layout = tag in ("html", "body", "main") or (tag == "article" and not in_article)
+        in_article = in_article or tag == "article"
+        if not layout and any(word in _FURNITURE_NAMES for name in names for word in re.split(r"[-_]", name)):
+            container = "/".join(labels[: k + 1])
+            if not any(_below(inner, [container]) for inner in around):
+                return container
+    return None
+
+
+def _has_furniture_tag(path: str) -> bool:
     inside_article = False
     for label in path.split("/"):
-        tag, *names = label.split(".")
+        tag = label.split(".")[0]
         if tag in _FURNITURE_TAGS or (tag == "header" and not inside_article):
             return True
-        if any(word in _FURNITURE_NAMES for name in names for word in re.split(r"[-_]", name)):
-            return True
         inside_article = inside_article or tag in ("article", "main")
     return False
 
 
+def _is_furniture(path: str, around: Collection[str] = ()) -> bool:
+    return _has_furniture_tag(path) or _named_container(path, around) is not None
+
+
+def _layout_containers(paths: list[str]) -> list[str]:
+    """Elements with a furniture name that hold the article, or all the text there is."""
+    found: list[str] = []
+    hidden: dict[str | None, list[str]] = {}
+    for path in set(paths):
+        if not _has_furniture_tag(path):
+            hidden.setdefault(_named_container(path, found), []).append(path)
+
+    def worth(shown: list[str]) -> int:
+        """2 with an article or main heading, 1 with any other text."""
+        return max((2 if any(x.split(".")[0] in ("article", "main", "h1") for x in p.split("/")) else 1 for p in shown), default=0)
+
+    best = worth(hidden.pop(None, []))
+    while best < 2 and hidden:
+        # What each container would show if its own name did not count.
+        shown = {c: worth([p for p in below if _named_container(p, [c]) is None]) for c, below in hidden.items()}
+        container = max(sorted(shown), key=lambda c: shown[c])
+        if shown[container] <= best:
+            break
+        found.append(container)
+        best = shown[container]
+        for path in hidden.pop(container):
+            if inner := _named_container(path, found):
+                hidden.setdefault(inner, []).append(path)
+    return found
+
+
 def _article_root(path: str) -> str | None:
     labels = path.split("/")
     at = next((k for k, label in enumerate(labels) if label.split(".")[0] in ("article", "main")), None)
@@ -169,11 +216,12 @@ def _article_root(path: str) -> str | None:
 
 def content_roots(wrapper: list[Part]) -> list[str]:
     """The paths below which a host's pages have their main text."""
+    around = _layout_containers([path for part in wrapper for path in part.paths])
     sizes: dict[str, int] = {}
     changing: dict[str, int] = {}
     for part in wrapper:
         for path in part.paths:
-            if _is_furniture(path):
+            if _is_furniture(path, around):
                 continue
             if root := _article_root(path):
                 sizes[root] = sizes.get(root, 0) + part.size
@@ -187,10 +235,13 @@ def content_roots(wrapper: list[Part]) -> list[str]:
 
 def main_text(page: str | None, roots: list[str]) -> str:
     """The article's blocks, one per line. A page that has none of the host's places is judged by itself."""
-    blocks = [b for b in text_blocks(page) if not _is_furniture(b.path)]
-    if not any(_below(b.path, roots) for b in blocks):
-        roots = content_roots([Part((b.path,), None, size=len(b.text)) for b in blocks])
-    return "\n".join(b.text for b in blocks if _below(b.path, roots))
+    found = text_blocks(page)
+
+    def inside(roots: list[str]) -> list[Block]:
+        return [b for b in found if _below(b.path, roots) and not _is_furniture(b.path, roots)]
+
+    blocks = inside(roots) or inside(content_roots([Part((b.path,), None, size=len(b.text)) for b in found]))
+    return "\n".join(b.text for b in blocks)
 
 
 def _below(path: str, roots: list[str]) -> bool:

@@ -78,3 +78,18 @@ def test_main_text_of_pages(spark):
     found = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert found[1] == "Tea & more\nOne two link\na\nb" and found[2] == found[3] == ""
     assert found[11] == "Oak is first.\nOak is long and changes."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar"><article class="comments-open"><h1>Tea</h1><p>Leaves.</p>{0}</article></body>',
+        '<body class="no-sidebar"><div class="post"><p>Tea</p><p>Leaves.</p></div>{0}</body>',
+        '<body><p>Site</p><div class="with-sidebar"><main><h1>Tea</h1><p>Leaves.</p></main>{0}</div></body>',
+    ],
+)
+def test_names_of_the_layout_do_not_hide_the_article(page):
+    # Pages made up for the test.
+    page = page.format('<div class="sidebar"><p>Other pages</p></div><div id="comments"><p>I like it, and this is longer than the text.</p></div>')
+    roots = page_text.content_roots(page_text.infer_wrapper([page_text.text_blocks(page)] * 2))
+    assert page_text.main_text(page, roots) == page_text.main_text(page, []) == "Tea\nLeaves."
