@@ -2,14 +2,14 @@
 
 A byte goes if it lies in a run of 100 bytes that also starts earlier: in a
 document with a smaller id, or earlier in the same one. This is what a suffix
-array sorted only through its first 100 bytes shows, and it is found by the
-same most-significant-digit passes, which touch fewer places each time:
+array sorted only through its first 100 bytes shows. No suffix is sorted here:
+windows are grouped by hashes, in passes that touch fewer places each time:
 
-1. The first digit of a window is its anchor: the 12 bytes in it with the
+1. Windows are grouped by their anchor: the 12 bytes in them with the
    smallest hash. Neighbouring windows mostly share an anchor, so one row
    stands for a stretch of about 45 windows. Stretches that are the same as a
    whole are settled here, and so are those whose anchor is found nowhere else.
-2. The second digit is the 44 bytes before or after the anchor, whichever the
+2. Groups are split by the 44 bytes before or after the anchor, whichever the
    window has in full. Stretches that differ in it have no window in common.
 3. Only what is still unclear is compared window by window, through all bytes.
 
