@@ -34,10 +34,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 # 2**17 words of 64 bits: 1 MB, whatever the number of values.
 FILTER_WORDS = 1 << 17
+LARGEST_FILTER_WORDS = 1 << 20
 
 
-def membership_filter(df: DataFrame, value: str) -> np.ndarray:
-    """A bit map of the values' hashes: 1 MB, so it can go to every task.
+def filter_words(n_values: int) -> int:
+    """The size of a filter with 16 bits for each value, between 1 and 8 MB."""
+    return min(LARGEST_FILTER_WORDS, max(FILTER_WORDS, 1 << (n_values // 4).bit_length()))
+
+
+def membership_filter(df: DataFrame, value: str, size: int = FILTER_WORDS) -> np.ndarray:
+    """A bit map of the values' hashes, of ``size`` words (a power of two): small enough to go to every task.
 
     A value that was put in always passes. With very many values others pass
     too, so an exact join has to follow; the map only spares it most rows.
@@ -45,11 +51,11 @@ def membership_filter(df: DataFrame, value: str) -> np.ndarray:
     v = F.col(value)
     bits = (
         df.filter(v.isNotNull())
-        .groupBy(F.expr(f"CAST({value} & {FILTER_WORDS - 1} AS INT)").alias("word"))
+        .groupBy(F.expr(f"CAST({value} & {size - 1} AS INT)").alias("word"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftright({value}, 20) & 63 AS INT))")).alias("bits"))
         .toPandas()
     )
-    words = np.zeros(FILTER_WORDS, dtype=np.uint64)
+    words = np.zeros(size, dtype=np.uint64)
     words[bits["word"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.int64).view(np.uint64)
     return words
 
@@ -57,7 +63,7 @@ def membership_filter(df: DataFrame, value: str) -> np.ndarray:
 def passes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which unsigned hashes may be among the filter's values."""
     bit = (hashes >> np.uint64(20)) & np.uint64(63)
-    return (words[hashes & np.uint64(FILTER_WORDS - 1)] >> bit) & np.uint64(1) == 1
+    return (words[hashes & np.uint64(len(words) - 1)] >> bit) & np.uint64(1) == 1
 
 
 def hex_digest(text: Column) -> Column:

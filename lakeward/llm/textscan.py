@@ -70,8 +70,12 @@ class TextBlock:
 
     def words(self, inside: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Words:
         """Runs of bytes for which ``inside`` holds; none crosses a row."""
+        return self.runs(inside[self.data], values)
+
+    def runs(self, mask: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Words:
+        """Runs of flagged bytes; none crosses a row."""
         flags = np.zeros(len(self.data) + 2, dtype=bool)
-        flags[1:-1] = mask = inside[self.data]
+        flags[1:-1] = mask
         opens, closes = mask & ~flags[:-2], mask & ~flags[2:]
         edges = self.offsets[1:-1]
         edges = edges[(edges > 0) & (edges < len(self.data))]
