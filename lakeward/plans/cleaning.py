@@ -28,6 +28,7 @@ from lakeward.schema import (
     REVIEW_COLUMNS,
     SOURCE_LANDED_AT,
 )
+from lakeward.sources.erasures import without_erased
 from lakeward.sources.readers import read_processed_zone
 from lakeward.sources.sinks import write_parquet_partitioned, write_quarantine
 from lakeward.workspace import paths_overlap
@@ -136,7 +137,7 @@ def run_cleaning(
     millions of small files. Rejected rows are kept unmasked so they can be
     replayed; ``mask_quarantine`` hashes and redacts them like processed rows.
     If ``raw`` has file_name and landed_at, both zones keep where their rows came
-    from, which later merges need.
+    from, which later merges need. Rows of erased reviewers go to neither zone.
     """
     for p in input_paths:
         for out in (processed_path, quarantine_root):
@@ -151,6 +152,7 @@ def run_cleaning(
         stages = Observation(f"stages-{uuid.uuid4().hex}")
         observed = flagged.observe(stages, *_stage_metrics())
         rejects = observed.filter(F.col("_rejected")).drop("_rejected").withColumnRenamed("file_name", "source_file")
+        rejects = without_erased(rejects, processed_path, salt)
         if mask_quarantine:
             rejects = mask_personal_fields(rejects, salt)
         written_rejects = write_quarantine(rejects, quarantine_root)
@@ -159,6 +161,7 @@ def run_cleaning(
         enforce_gate(counts.raw, counts.valid, min_retained)
         log.info("row-loss gate passed: %d valid of %d raw", counts.valid, counts.raw)
         processed = process_valid(flagged.filter(~F.col("_rejected")).drop("_rejected"), salt)
+        processed = without_erased(processed, processed_path)
         if balance_files:
             processed = processed.hint("rebalance", PARTITION_COLUMN)
         counts.processed = write_parquet_partitioned(processed, processed_path)

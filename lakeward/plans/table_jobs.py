@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import features, masking
 from lakeward.operators import marts, profiling, quality, sampling
-from lakeward.plans import cleaning, curation, serving
+from lakeward.plans import cleaning, curation, json_feed, serving
 from lakeward.plans.audit import audit_frame
 from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, YEARLY_MART
 from lakeward.secrets import masking_salt
@@ -273,13 +273,23 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the rejected rows to quarantine and read them back."""
+    """Write the rejected rows to quarantine and read them back; without rejects nothing is written."""
     run = new_run_dir(spark, "quarantine")
     _, rejected = quality.split_valid_rejected(reviews(spark, tables_dir))
+    if rejected.isEmpty():
+        return rejected.select(*REVIEW_COLUMNS)
     sinks.write_quarantine(rejected, f"{run}/quarantine")
     return spark.read.parquet(sinks.quarantine_folder(f"{run}/quarantine")).select(*REVIEW_COLUMNS)
 
 
+def json_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the lines of the JSON feed into a processed zone and read it back."""
+    run = new_run_dir(spark, "json-feed")
+    lines = spark.read.parquet(f"{tables_dir}/review_json.parquet")
+    json_feed.ingest_feed(lines, f"{run}/processed", f"{run}/quarantine", masking_salt(spark))
+    return cleaning.read_processed(spark, f"{run}/processed")
+
+
 def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1% Bernoulli sample of the raw reviews with a fixed seed."""
     return sampling.sample_rows(reviews(spark, tables_dir), 0.01, seed=17)

@@ -11,9 +11,8 @@ therefore changes nothing.
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +27,9 @@ from lakeward.schema import (
     REVIEW_COLUMNS,
     SOURCE_LANDED_AT,
 )
-from lakeward.sources.sinks import quarantine_files, read_if_present
-from lakeward.workspace import ensure_checkpoint_dir, staged
+from lakeward.sources.erasures import without_erased
+from lakeward.sources.sinks import quarantine_files, read_if_present, replace_years
+from lakeward.workspace import staged
 
 log = logging.getLogger("lakeward.upsert")
 
@@ -63,9 +63,8 @@ def merge_by_id(
 
     The incoming rows are parsed once and staged. Rejected rows go to quarantine,
     where those of a file applied before are replaced. Valid rows insert new Ids and replace stored rows whose
-    file landed no later. Returns counts of rejected, winning and touched-year rows.
+    file landed no later. Nothing of erased reviewers comes back. Returns counts of rejected, winning and touched-year rows.
     """
-    ensure_checkpoint_dir(spark)
     flagged = staged(
         incoming.select(*REVIEW_COLUMNS, F.col("file_name").alias("source_file"), "landed_at").withColumn(
             "_rejected", rejection()
@@ -73,11 +72,11 @@ def merge_by_id(
         "merge-input",
     )
     quarantine_files(
-        flagged.filter("_rejected").select(*QUARANTINE_SCHEMA.names),
+        without_erased(flagged.filter("_rejected"), zone_path, salt).select(*QUARANTINE_SCHEMA.names),
         flagged.select("source_file").distinct(),
         quarantine_root,
     )
-    updates = latest_copies(flagged.filter(~F.col("_rejected")), salt)
+    updates = without_erased(latest_copies(flagged.filter(~F.col("_rejected")), salt), zone_path)
     stored = _stored(spark, zone_path)
 
     keys_u = updates.select("Id", F.col(SOURCE_LANDED_AT).alias("u_at"), F.col(PARTITION_COLUMN).alias("u_year"))
@@ -92,7 +91,7 @@ def merge_by_id(
     inserting = keys_u.join(matched.select("Id"), "Id", "left_anti").select(
         "Id", "u_year", F.lit(None).cast("int").alias("s_year"), F.lit(None).cast("boolean").alias("s_present")
     )
-    winners = replacing.unionByName(inserting).checkpoint()
+    winners = staged(replacing.unionByName(inserting), "merge-winners")
     # Years are calendar values, a small bounded set.
     years = winners.select(F.col("u_year").alias("y")).unionByName(
         winners.filter(F.col("s_present")).select(F.col("s_year").alias("y"))
@@ -107,24 +106,9 @@ def merge_by_id(
     ids = winners.select("Id")
     kept = stored.filter(in_touched).join(ids, "Id", "left_anti").withColumn("_won", F.lit(False))
     new = updates.join(ids, "Id", "left_semi").withColumn("_won", F.lit(True))
-    content = kept.unionByName(new).checkpoint()
-    obs = Observation(f"merge-{uuid.uuid4().hex}")
-    (
-        content.hint("rebalance", PARTITION_COLUMN)
-        .observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_won")).alias("won"))
-        .drop("_won")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(zone_path)
-    )
-    # Dynamic overwrite leaves a year alone that has no rows any more, so such years are overwritten by name.
-    left = {r[0] for r in content.select(PARTITION_COLUMN).distinct().collect()}
-    for year in {r["s_year"] for r in winners.filter("s_present").select("s_year").distinct().collect()} - left:
-        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-        content.drop("_won", PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(
-            f"{zone_path.rstrip('/')}/{PARTITION_COLUMN}={folder}"
-        )
-    n, won = int(obs.get["rows"]), int(obs.get["won"])
+    content = staged(kept.unionByName(new), "merge-content")
+    replace_years(content.drop("_won"), zone_path, touched)
+    counts = content.agg(F.count("*").alias("rows"), F.count_if("_won").alias("won")).first()
+    n, won = counts["rows"], counts["won"]
     log.info("merged %d winning rows; rewrote %d rows in %d year partitions", won, n, len(touched))
     return {"winners": won, "rewritten": n, "years": len(touched)}

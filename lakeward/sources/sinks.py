@@ -1,68 +1,104 @@
 """Writers for the raw, quarantine, processed and curated zones.
 
-Writes that replace a folder compute all rows into a new folder beside it first.
-A job that fails on the way leaves the old rows as they were. Partitioned writes
-use static overwrite so the whole processed root is replaced, whatever the
-session's overwrite mode.
+Writes that replace a folder write all rows into a spare folder beside it, and
+then exchange the two by renaming them. A job that fails at any step leaves the
+old rows where they were. The spare folder then keeps the replaced version,
+until the next write uses it again. On file systems that rename by copying, as
+most object stores do, the exchange is not instant.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lakeward.schema import PARTITION_COLUMN, QUARANTINE_SCHEMA, REVIEW_COLUMNS, SCHEMA_VIOLATION_RULE
 
-log = logging.getLogger("lakeward.sinks")
-
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet rows under ``path``; none if the folder does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    settle_exchange(spark, path)
+    return spark.read.schema(schema).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _beside(path: str, purpose: str) -> str:
+    """A folder next to ``path`` that Spark's readers ignore."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.{purpose}"
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def previous_version(path: str) -> str:
+    """Where the version that a write replaced is kept until the next one."""
+    return _beside(path, "previous")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def _replace(df: DataFrame, path: str, *partition_columns: str) -> int:
-    """Replace ``path`` with ``df``; return rows written.
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (old, new))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not rename {old} to {new}")
 
-    The last step only copies finished rows. If even that fails, they stay in
-    the new folder, which the log names.
-    """
-    spark = df.sparkSession
-    parent, _, name = path.rstrip("/").rpartition("/")
-    beside = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}" if parent else f"_{name}-{uuid.uuid4().hex[:12]}"
-    obs = Observation(f"written-{uuid.uuid4().hex}")
-    try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_columns).parquet(beside)
-    except Exception:
-        _remove_own_folder(spark, beside)
-        raise
-    finished = spark.read.schema(df.schema).parquet(beside).select(*[F.col(f"`{c}`") for c in df.columns])
+
+def settle_exchange(spark: SparkSession, path: str) -> None:
+    """Finish or undo an exchange that a killed job left half done."""
+    leaving = _beside(path, "leaving")
+    if folder_exists(spark, leaving):
+        _rename(spark, leaving, previous_version(path) if folder_exists(spark, path) else path)
+
+
+def _exchange(spark: SparkSession, path: str) -> None:
+    """Put the finished spare folder in the place of ``path``, which becomes the spare one."""
+    spare, leaving = previous_version(path), _beside(path, "leaving")
+    replaces = folder_exists(spark, path)
+    if replaces:
+        _rename(spark, path, leaving)
     try:
-        finished.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            *partition_columns
-        ).parquet(path)
+        _rename(spark, spare, path)
     except Exception:
-        log.error("could not replace %s; its new rows are in %s", path, beside)
+        if replaces:
+            _rename(spark, leaving, path)
         raise
-    _remove_own_folder(spark, beside)
+    if replaces:
+        _rename(spark, leaving, spare)
+    spark.catalog.refreshByPath(path)
+
+
+def _replace(df: DataFrame, path: str, *partition_columns: str) -> int:
+    """Replace ``path`` with ``df``; return rows written. Every row is written once."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    settle_exchange(spark, path)
+    obs = Observation(f"written-{uuid.uuid4().hex}")
+    (
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_columns)
+        .parquet(previous_version(path))
+    )
+    _exchange(spark, path)
     return int(obs.get["rows"])
 
 
+def replace_years(rows: DataFrame, zone_path: str, years: Iterable[int | None]) -> None:
+    """Replace the zone's rows of some years with ``rows``, which must not read the zone itself."""
+    writer = rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION_COLUMN).parquet(zone_path)
+    # Dynamic overwrite leaves a year alone that has no rows any more, so such years are overwritten by name.
+    for year in set(years) - {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        rows.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(
+            f"{zone_path.rstrip('/')}/{PARTITION_COLUMN}={folder}"
+        )
+
+
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace ``path`` with ``df`` as unpartitioned Parquet; return rows written."""
     return _replace(df, path)
@@ -109,14 +145,6 @@ def quarantine_files(
     write_parquet(others.unionByName(rejected), folder)
 
 
-def append_parquet(df: DataFrame, path: str, partition_column: str | None = None) -> None:
-    """Append ``df`` to a Parquet folder, partitioned when a column is given."""
-    writer = df.write.mode("append")
-    if partition_column:
-        writer = writer.partitionBy(partition_column)
-    writer.parquet(path)
-
-
 def write_landing_text(df: DataFrame, path: str, columns: tuple[str, ...] = REVIEW_COLUMNS) -> None:
     """Write rows as delimited text the way the landing copy does.
 
