@@ -1,31 +1,33 @@
 """Extract the main text of web pages with a wrapper learned for each host.
 
 A page is read as a stream of text blocks, each with the path of block elements
-around it. The streams of a host's sample pages are aligned one after the other
+around it. The streams of all of a host's pages are aligned one after the other
 into a union-free regular expression: blocks that repeat become a repeated
 group, blocks that some pages lack become optional, and texts that differ become
-slots. The wrapper then says which places of a host's pages carry the article:
-those inside an article element, or else the container with the most text that
-changes from page to page.
+slots. Every page is then matched against its host's expression, and its text is
+taken from the places that carry the article: those inside an article element,
+or else the smallest container of all slots, from the first to the last.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
+import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.tables import staged
 
-# Wrappers are learned from at most this many pages of a host; all pages are then extracted.
-SAMPLE_PAGES = 8
 _LONGEST_GROUP = 4
+# Wrappers that a task keeps in memory.
+_KNOWN_WRAPPERS = 1000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -52,6 +54,12 @@ _FURNITURE_NAMES = frozenset(
     "footer header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related share sharing "
     "sidebar sponsor sponsored subscribe toolbar widget".split()
 )
+# With one of these beside it, a word above still names furniture ("comment-list"); with another it may not ("share-price").
+_GENERIC_NAMES = frozenset(
+    "area bar block bottom box button buttons column container content form group icons inner items left links list main outer "
+    "page panel post posts primary region right section site slot top unit wrap wrapper".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass(frozen=True)
@@ -101,164 +109,176 @@ def text_blocks(page: str | None) -> list[Block]:
 class Part:
     """A piece of a wrapper: one or more block paths in a row, and what varies about them."""
 
-    paths: tuple[str, ...]
-    texts: list[str] | None  # the same on every page, or None for slots
-    repeated: bool = False
+    paths: list[str]
+    text: str | None  # a digest of the text that is the same on every page, or None for slots
     optional: bool = False
-    size: int = 0  # characters seen in it
+    seen: int = 1  # pages that have it
+
+    @property
+    def is_slot(self) -> bool:
+        """Whether its text may differ on other pages."""
+        return self.text is None or self.seen == 1
 
 
-def _fold(stream: list[Block]) -> list[Part]:
-    """A page as wrapper parts: a run of blocks that comes again at once is one repeated group."""
-    parts, at = [], 0
+def _fold(stream: list[Block]) -> tuple[list[Part], list[int]]:
+    """A page as wrapper parts, and each part's number of blocks. Blocks that come again at once are one repeated group."""
+    parts, sizes, at = [], [], 0
     while at < len(stream):
         for period in range(1, _LONGEST_GROUP + 1):
-            paths = tuple(b.path for b in stream[at : at + period])
+            paths = [b.path for b in stream[at : at + period]]
             end = at + period
-            while tuple(b.path for b in stream[end : end + period]) == paths:
+            while [b.path for b in stream[end : end + period]] == paths:
                 end += period
             if end > at + period:
-                parts.append(Part(paths, None, repeated=True, size=sum(len(b.text) for b in stream[at:end])))
+                parts.append(Part(paths, None))
                 break
         else:
             end = at + 1
-            parts.append(Part((stream[at].path,), [stream[at].text], size=len(stream[at].text)))
+            parts.append(Part([stream[at].path], hashlib.blake2b(stream[at].text.encode(), digest_size=8).hexdigest()))
+        sizes.append(end - at)
         at = end
-    return parts
+    return parts, sizes
+
+
+def match(wrapper: list[Part], page: list[Part]) -> list[int] | None:
+    """The wrapper's part for each part of a page, or None if the wrapper does not fit it."""
+    found, at = [], 0
+    for part in page:
+        at = next((k for k in range(at, len(wrapper)) if wrapper[k].paths == part.paths), -1) + 1
+        if not at:
+            return None
+        found.append(at - 1)
+    return found
 
 
-def _align(wrapper: list[Part], page: list[Part]) -> list[Part]:
-    """The wrapper, generalised until it also fits the page."""
+def generalise(wrapper: list[Part], page: list[Part]) -> list[Part]:
+    """The wrapper, changed so that it also fits a page, or all pages of another wrapper."""
+    places = match(wrapper, page)
+    if places is not None:
+        met = dict(zip(places, page, strict=True))
+        for k, part in enumerate(wrapper):
+            part.optional |= k not in met or met[k].optional
+            if k in met:
+                part.text = part.text if part.text == met[k].text else None
+                part.seen += met[k].seen
+        return wrapper
     merged: list[Part] = []
-    same = SequenceMatcher(None, [p.paths for p in wrapper], [p.paths for p in page], autojunk=False)
+    same = SequenceMatcher(None, [tuple(p.paths) for p in wrapper], [tuple(p.paths) for p in page], autojunk=False)
     for change, a, b, c, d in same.get_opcodes():
         if change == "equal":
             for old, new in zip(wrapper[a:b], page[c:d], strict=True):
-                texts = old.texts if old.texts == new.texts else None
-                merged.append(Part(old.paths, texts, old.repeated or new.repeated, old.optional, old.size + new.size))
+                merged.append(Part(old.paths, old.text if old.text == new.text else None, old.optional or new.optional, old.seen + new.seen))
         else:
-            merged.extend(Part(p.paths, p.texts, p.repeated, True, p.size) for p in [*wrapper[a:b], *page[c:d]])
+            merged.extend(Part(p.paths, p.text, True, p.seen) for p in [*wrapper[a:b], *page[c:d]])
     return merged
 
 
-def infer_wrapper(pages: list[list[Block]]) -> list[Part]:
-    """One union-free expression that fits all the given pages."""
-    wrapper = _fold(pages[0]) if pages else []
-    for page in pages[1:]:
-        wrapper = _align(wrapper, _fold(page))
-    return wrapper
+def _names_furniture(name: str) -> bool:
+    words = re.split(r"[-_]+", name)
+    return any(w in _FURNITURE_NAMES for w in words) and all(w in _FURNITURE_NAMES or w in _GENERIC_NAMES or not w.isalpha() for w in words)
 
 
-def _named_container(path: str, around: Collection[str]) -> str | None:
-    """The outermost element around a block that is furniture by its names.
+def _is_furniture(path: str, by_name: bool = True) -> bool:
+    """Whether an element around a block marks it as no part of the article.
 
-    Names of the page, of its article and of what is ``around`` the main text
-    tell how the page is laid out ("has-sidebar"), not what the text is.
+    Names outside the article tell how the page is laid out, and headers within it hold its title.
     """
-    labels, in_article = path.split("/"), False
-    for k, label in enumerate(labels):
-        tag, *names = label.split(".")
-        layout = tag in ("html", "body", "main") or (tag == "article" and not in_article)
-        in_article = in_article or tag == "article"
-        if not layout and any(word in _FURNITURE_NAMES for name in names for word in re.split(r"[-_]", name)):
-            container = "/".join(labels[: k + 1])
-            if not any(_below(inner, [container]) for inner in around):
-                return container
-    return None
-
-
-def _has_furniture_tag(path: str) -> bool:
-    inside_article = False
-    for label in path.split("/"):
-        tag = label.split(".")[0]
-        if tag in _FURNITURE_TAGS or (tag == "header" and not inside_article):
+    labels = [label.split(".") for label in path.split("/")]
+    article = next((k for k, (tag, *_) in enumerate(labels) if tag in ("article", "main")), None)
+    for k, (tag, *names) in enumerate(labels):
+        inside = article is not None and k > article
+        if tag in _FURNITURE_TAGS or (tag == "header" and not inside):
+            return True
+        if not by_name or tag in ("html", "body") or (article is not None and not inside):
+            continue
+        if any(_names_furniture(n) and not ("header" in n and (inside or tag in _HEADINGS)) for n in names):
             return True
-        inside_article = inside_article or tag in ("article", "main")
     return False
 
 
-def _is_furniture(path: str, around: Collection[str] = ()) -> bool:
-    return _has_furniture_tag(path) or _named_container(path, around) is not None
-
-
-def _layout_containers(paths: list[str]) -> list[str]:
-    """Elements with a furniture name that hold the article, or all the text there is."""
-    found: list[str] = []
-    hidden: dict[str | None, list[str]] = {}
-    for path in set(paths):
-        if not _has_furniture_tag(path):
-            hidden.setdefault(_named_container(path, found), []).append(path)
-
-    def worth(shown: list[str]) -> int:
-        """2 with an article or main heading, 1 with any other text."""
-        return max((2 if any(x.split(".")[0] in ("article", "main", "h1") for x in p.split("/")) else 1 for p in shown), default=0)
-
-    best = worth(hidden.pop(None, []))
-    while best < 2 and hidden:
-        # What each container would show if its own name did not count.
-        shown = {c: worth([p for p in below if _named_container(p, [c]) is None]) for c, below in hidden.items()}
-        container = max(sorted(shown), key=lambda c: shown[c])
-        if shown[container] <= best:
-            break
-        found.append(container)
-        best = shown[container]
-        for path in hidden.pop(container):
-            if inner := _named_container(path, found):
-                hidden.setdefault(inner, []).append(path)
-    return found
-
-
 def _article_root(path: str) -> str | None:
     labels = path.split("/")
     at = next((k for k, label in enumerate(labels) if label.split(".")[0] in ("article", "main")), None)
     return None if at is None else "/".join(labels[: at + 1])
 
 
-def content_roots(wrapper: list[Part]) -> list[str]:
-    """The paths below which a host's pages have their main text."""
-    around = _layout_containers([path for part in wrapper for path in part.paths])
-    sizes: dict[str, int] = {}
-    changing: dict[str, int] = {}
-    for part in wrapper:
-        for path in part.paths:
-            if _is_furniture(path, around):
-                continue
-            if root := _article_root(path):
-                sizes[root] = sizes.get(root, 0) + part.size
-            elif part.texts is None or len(wrapper) == 1:
-                parent = path.rpartition("/")[0]
-                changing[parent] = changing.get(parent, 0) + part.size
-    if sizes:
-        return sorted(sizes)
-    return [max(sorted(changing), key=lambda p: changing[p])] if changing else []
+def _common_container(paths: list[str]) -> list[str]:
+    """The labels of the innermost element around all blocks."""
+    containers = [p.split("/")[:-1] for p in paths]
+    first, last = min(containers), max(containers)
+    return first[: next((k for k, pair in enumerate(zip(first, last, strict=False)) if pair[0] != pair[1]), min(len(first), len(last)))]
+
 
+def content_places(wrapper: list[Part]) -> list[list[bool]]:
+    """For each path of each part, whether it carries main text."""
+    everything = [(k, path) for k, part in enumerate(wrapper) for path in part.paths]
+    shown = {(k, path) for k, path in everything if not _is_furniture(path)}
+    shown = shown or {(k, path) for k, path in everything if not _is_furniture(path, by_name=False)}
+    kept = {(k, path) for k, path in shown if _article_root(path)}
+    if shown and not kept:
+        slots = [(k, path) for k, path in shown if wrapper[k].is_slot] or list(shown)
+        container = _common_container([path for _, path in slots])
+        first, last = min(k for k, _ in slots), max(k for k, _ in slots)
+        kept = {(k, path) for k, path in shown if first <= k <= last and path.split("/")[: len(container)] == container}
+    return [[(k, path) in kept for path in part.paths] for k, part in enumerate(wrapper)]
 
-def main_text(page: str | None, roots: list[str]) -> str:
-    """The article's blocks, one per line. A page that has none of the host's places is judged by itself."""
-    found = text_blocks(page)
 
-    def inside(roots: list[str]) -> list[Block]:
-        return [b for b in found if _below(b.path, roots) and not _is_furniture(b.path, roots)]
+def main_text(page: str | None, wrapper: list[Part] | None = None, places: list[list[bool]] | None = None) -> str:
+    """The article's blocks, one per line. Without a wrapper that fits, a page is judged by itself."""
+    stream = text_blocks(page)
+    parts, sizes = _fold(stream)
+    found = match(wrapper, parts) if wrapper else None
+    if found is None:
+        places, found = content_places([Part(p.paths, None) for p in parts]), list(range(len(parts)))
+    elif places is None:
+        places = content_places(wrapper)
+    blocks = iter(stream)
+    lines = []
+    for place, size in zip(found, sizes, strict=True):
+        kept = places[place]
+        lines += [b.text for k, b in zip(range(size), blocks, strict=False) if kept[k % len(kept)]]
+    return "\n".join(lines)
 
-    blocks = inside(roots) or inside(content_roots([Part((b.path,), None, size=len(b.text)) for b in found]))
-    return "\n".join(b.text for b in blocks)
 
+def _written(wrapper: list[Part]) -> str:
+    return json.dumps([[p.paths, p.text, p.optional, p.seen] for p in wrapper])
 
-def _below(path: str, roots: list[str]) -> bool:
-    return any(path == root or path.startswith(root + "/") for root in roots)
 
+def _read(wrapper: str) -> list[Part]:
+    return [Part(*p) for p in json.loads(wrapper)]
 
-def _learn(pages: pd.DataFrame) -> pd.DataFrame:
-    streams = [text_blocks(page) for page in pages.sort_values("rank")["html"]]
-    return pd.DataFrame({"host": [pages["host"].iloc[0]], "roots": [content_roots(infer_wrapper(streams))]})
+
+def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One wrapper for each host of a partition."""
+    wrappers: dict[str, list[Part]] = {}
+    for pages in batches:
+        for host, page in zip(pages["host"], pages["html"], strict=True):
+            if parts := _fold(text_blocks(page))[0]:
+                wrappers[host] = generalise(wrappers[host], parts) if host in wrappers else parts
+    yield pd.DataFrame({"host": list(wrappers), "wrapper": [_written(w) for w in wrappers.values()]}, dtype=object)
+
+
+def _merge(wrappers: pd.DataFrame) -> pd.DataFrame:
+    merged, *others = [_read(w) for w in sorted(wrappers["wrapper"], key=lambda w: (-len(w), w))]
+    for other in others:
+        merged = generalise(merged, other)
+    return pd.DataFrame({"host": [wrappers["host"].iloc[0]], "wrapper": [_written(merged)]})
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known: dict[str, tuple[list[Part], list[list[bool]]]] = {}
     for pages in batches:
-        texts = [
-            main_text(page, [] if roots is None else list(roots))
-            for page, roots in zip(pages["html"], pages["roots"], strict=True)
-        ]
+        texts = []
+        for page, written in zip(pages["html"], pages["wrapper"], strict=True):
+            if written is None:
+                texts.append(main_text(page))
+                continue
+            if written not in known:
+                if len(known) == _KNOWN_WRAPPERS:
+                    known.clear()
+                wrapper = _read(written)
+                known[written] = wrapper, content_places(wrapper)
+            texts.append(main_text(page, *known[written]))
         yield pages[["page_id", "url"]].assign(text=texts)
 
 
@@ -270,13 +290,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//(?:[^/@?#]*@)?([^/:?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), F.xxhash64("html"))
-    sample = pages.filter(F.length("html") > 0).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_PAGES)
-    wrappers = staged(
-        sample.select("host", "html", "rank").groupBy("host").applyInPandas(_learn, "host string, roots array<string>"), "wrappers"
-    )
+    parts = pages.filter(F.length("html") > 0).select("host", "html").mapInPandas(_learn, "host string, wrapper string")
+    wrappers = staged(parts.groupBy("host").applyInPandas(_merge, "host string, wrapper string"), "wrappers")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "roots").mapInPandas(
+    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInPandas(
         _extract, f"page_id {kinds['page_id']}, url string, text string"
     )
 

@@ -91,5 +91,29 @@ def test_main_text_of_pages(spark):
 def test_names_of_the_layout_do_not_hide_the_article(page):
     # Pages made up for the test.
     page = page.format('<div class="sidebar"><p>Other pages</p></div><div id="comments"><p>I like it, and this is longer than the text.</p></div>')
-    roots = page_text.content_roots(page_text.infer_wrapper([page_text.text_blocks(page)] * 2))
-    assert page_text.main_text(page, roots) == page_text.main_text(page, []) == "Tea\nLeaves."
+    assert page_text.main_text(page) == "Tea\nLeaves."
+
+
+# Page bodies made up for the test, with {0} for words that change from page to page, and the text expected of them.
+LAYOUTS = [
+    ('<article><header class="entry-header"><h1>{0} title</h1></header><p>{0}</p></article>', "{0} title\n{0}"),
+    ('<article><h2 class="section-header">{0}</h2><p class="share-price">5 {0}</p><div class="notice-board">{0} b</div><p>Fixed</p></article>', "{0}\n5 {0}\n{0} b\nFixed"),
+    ('<p>Our site</p><h1>{0} title</h1><div class="text">{0} one</div><div class="more">{0} two</div><p>All rights</p>', "{0} title\n{0} one\n{0} two"),
+    ('<div><p>{0} before</p><ul>' + "<li>{0} item" * 30 + '</ul><p>{0} after</p></div><div class="comment-list">{0} said</div>', "{0} before\n" + "{0} item\n" * 30 + "{0} after"),
+    ('<div class="widget"><h1>{0}</h1><p>{0} text</p></div><div class="site-footer">{0}</div>', "{0}\n{0} text\n{0}"),
+]
+
+
+def test_layouts_of_hosts(spark):
+    rows = [(f"http://h{h}.example/{n}", f"<body>{body.format(n)}</body>") for h, (body, _) in enumerate(LAYOUTS) for n in ("ash", "oak", "elm")]
+    expected = {f"http://h{h}.example/{n}": text.format(n) for h, (_, text) in enumerate(LAYOUTS) for n in ("ash", "oak", "elm")}
+    # One page of many has a second section and a table; it must not lose them.
+    host = "http://many.example/"
+    for k in range(40):
+        more = f"<h2>Second {k}</h2><table><tr><td>{k}<td>cell</table><p>End {k}</p>" if k == 33 else ""
+        rows.append((f"{host}{k}", f"<body><nav>Menu</nav><p>Site</p><div><h1>T{k}</h1><p>P{k}</p></div><div>{more}</div></body>"))
+        expected[f"{host}{k}"] = f"T{k}\nP{k}" + (f"\nSecond {k}\n{k}\ncell\nEnd {k}" if more else "")
+    pages = spark.createDataFrame([(k, *row, "x") for k, row in enumerate(rows)], "page_id int, url string, html string, wrapper string")
+    found = {r.url: r.text for r in page_text.extract_pages(pages.repartition(4)).collect()}
+    assert found == expected
+    assert page_text.extract_pages(pages.limit(0)).count() == 0
