@@ -8,7 +8,7 @@ never reads the texts again.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import textscan
+from lakeward.llm.holdout import may_teach
 from lakeward.llm.textscan import text_blocks
 
 WINDOW_WORDS = 5
-# Terms of abuse. Any of them has harmless uses, so texts are judged by how many there are and how they differ.
-ABUSIVE_WORDS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+# Terms of abuse are learned from at most this many labelled texts. A term is in this share of the toxic ones at least,
+# and in ten times as many toxic texts as others. Any term has harmless uses, so texts are judged by how many there are and
+# how they differ.
+MAX_EXAMPLES = 8000
+LEAST_TOXIC_SHARE = 0.02
+LEAST_TOXIC_TEXTS = 5
 # First and last characters of scripts that put no spaces between words, with their punctuation:
 # Thai and Lao, Tibetan, Myanmar, Khmer, Chinese and Japanese (three ranges), full-width forms, rare Chinese characters.
 UNSPACED = (
@@ -81,8 +86,21 @@ def _unspaced_heads() -> np.ndarray:
     return table
 
 
-def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    abusive = np.sort(np.array([_word_hash(w) for w in ABUSIVE_WORDS], dtype=np.uint64))
+def learn_abusive_terms(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words that mark toxic texts, learned from ``labels`` (doc_id, toxic)."""
+    known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+    examples = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).select("doc_id", "toxic")
+    # Copies of a text count once.
+    texts = docs.select("doc_id", "text").join(examples, "doc_id").groupBy("toxic", F.lower("text").alias("text")).count()
+    words = texts.select("toxic", F.explode(F.array_distinct(F.split("text", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
+    toxic, harmless = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)
+    least = max(LEAST_TOXIC_TEXTS, LEAST_TOXIC_SHARE * texts.filter("toxic = 1").count())
+    terms = words.filter("word != ''").groupBy("word").agg(toxic.alias("toxic"), harmless.alias("harmless"))
+    return sorted(r.word for r in terms.filter((F.col("toxic") >= least) & (F.col("toxic") >= 10 * F.col("harmless"))).collect())
+
+
+def _measure(batches: Iterable[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    abusive = np.sort(np.array([_word_hash(w) for w in terms], dtype=np.uint64))
     symbols, letters, capitals = (np.zeros(256, dtype=bool) for _ in range(3))
     symbols[list(b"#*$%&|<>")] = True
     capitals[65:91] = True
@@ -107,7 +125,7 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         plain = block.words(textscan.ALPHANUMERIC, textscan.FOLDED_VALUES)
         abuse = np.flatnonzero(np.isin(plain.hashes, abusive))
-        terms = np.unique(plain.rows[abuse] * len(abusive) + np.searchsorted(abusive, plain.hashes[abuse]))
+        found = np.unique(plain.rows[abuse] * len(abusive) + np.searchsorted(abusive, plain.hashes[abuse]))
         heads = data.astype(np.uint16) << 8
         heads[:-1] |= data[1:]
         echoes = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (words.rows[1:] == words.rows[:-1]))
@@ -123,7 +141,7 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_exclamations": textscan.sum_by_row(data == ord("!"), offsets),
             "n_abusive": textscan.count_by_row(plain.rows[abuse], n),
             "n_echoes": textscan.count_by_row(words.rows[echoes], n),
-            "n_abusive_terms": textscan.count_by_row(terms // len(abusive), n),
+            "n_abusive_terms": textscan.count_by_row(found // max(len(abusive), 1), n),
             "n_unspaced": textscan.sum_by_row(unspaced[heads] & first_bytes, offsets),
         }
         yield pa.RecordBatch.from_arrays(
@@ -137,15 +155,16 @@ def _word_hash(word: str) -> np.uint64:
     return textscan.RangeHashes(textscan.FOLDED_VALUES[data]).of(np.array([0]), np.array([len(data)]))[0]
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
+def rule_ledger(docs: DataFrame, abusive_terms: Sequence[str] = ()) -> DataFrame:
     """doc_id, the measurements and ``failed_rules``, one bit for each failed rule.
 
     Words are runs without white space. One row per input row, repeated rows and
     NULL ids included; a NULL or empty text has no words. Other columns are ignored.
+    Without ``abusive_terms`` (single lower-case words) no document fails the abuse rule.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{m} bigint" for m in MEASURES)
-    measured = docs.select("doc_id", "text").mapInArrow(_measure, schema)
+    measured = docs.select("doc_id", "text").mapInArrow(lambda batches: _measure(batches, abusive_terms), schema)
     bits = " + ".join(f"IF({r.fails}, {1 << k}L, 0L)" for k, r in enumerate(RULES))
     return measured.withColumn("failed_rules", F.expr(bits))
 
@@ -176,7 +195,9 @@ def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """The measurements of every document, the base rules' verdict and that of the current policy."""
-    ledger = rule_ledger(spark.read.parquet(f"{tables}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").filter(may_teach(F.col("doc_id")))
+    ledger = rule_ledger(docs, learn_abusive_terms(docs, labels))
     base_failed = F.col("failed_rules").bitwiseAND(F.lit(policy_mask("base"))) != 0
     return apply_policy(ledger).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
