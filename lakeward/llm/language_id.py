@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import textscan
 from lakeward.llm.holdout import held_out, may_teach
+from lakeward.llm.tables import staged
 from lakeward.llm.textscan import TextBlock, text_blocks
 
 ORDER = 4
 DISCOUNT = 0.75
 # Word edges, as characters that no word has.
 BEGIN, END = 1, 2
-# The models keep at most this many of the most frequent four-character sequences (with their language).
+# The models keep at most this many four-character sequences (with their language), chosen by their share of the language.
 MAX_GRAMS = 1_000_000
 # A text is foreign to its best language if it needs this many nats a character more than that language's own texts.
 REJECT_MARGIN = 1.5
@@ -206,15 +207,19 @@ def build_models(languages: list[str], lang: np.ndarray, grams: np.ndarray, coun
 def train(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageModels:
     """Learn every language named in ``lang`` from the whole texts (rows without a language are ignored).
 
-    Sequences are counted over all rows; the models keep the ``max_grams`` most frequent.
+    Sequences are counted over all rows. The models keep ``max_grams`` of them, those that make up
+    the largest shares of their languages: a small language keeps all it has before a large one
+    keeps its rarest.
     """
-    counted = (
+    counts = staged(
         docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
         .mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "gram").limit(max_grams)
-        .toPandas()
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")),
+        "grams",
     )
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    share = F.col("n") / F.col("total")
+    counted = counts.join(totals, "lang").orderBy(share.desc(), "lang", "gram").limit(max_grams).select("lang", "gram", "n").toPandas()
     languages = sorted(counted["lang"].unique())
     number = counted["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(dtype=np.int64)
     return build_models(languages, number, counted["gram"].to_numpy(dtype=np.int64).view(np.uint64), counted["n"].to_numpy())

@@ -43,6 +43,19 @@ def test_pieces_equal_the_library(monkeypatch, cells):
             at += 1
 
 
+def test_small_languages_are_learned_beside_large_ones(spark):
+    # Two languages made up for the test; the second has one text.
+    pick = random.Random(2)
+    rows = [("big", " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(200))) for _ in range(20)]
+    docs = spark.createDataFrame([*rows, ("small", "xyzzy zyxxy yzxxz"), (None, "?")], "lang string, text string")
+    models = language_id.train(docs, max_grams=500)
+    assert models.languages == ["big", "small"] and len(models.grams) <= 500
+    odd = spark.createDataFrame([(1, "xyzzy yzxxz"), (2, "abcdef hgfe")], "doc_id int, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(odd, models).collect()} == {1: "small", 2: "big"}
+    untaught = language_id.train(docs.limit(0))
+    assert {r.lang_pred for r in language_id.identify(odd, untaught).collect()} == {"und"}
+
+
 def test_languages_of_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     models = language_id.train(docs.filter(may_teach(F.col("doc_id"))))
