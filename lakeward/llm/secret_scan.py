@@ -203,9 +203,9 @@ def masked(text: Column, spans: Column) -> Column:
 def without_secrets(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with every secret in ``text`` replaced by a mark."""
     found = find_secrets(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    found = found.select(F.col("doc_id").alias("found_id"), "text_hash", F.col("spans").alias("secret_spans"))
+    found = found.select(F.col("doc_id").alias("found_id"), "text_hash", "spans")
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    text = F.when(F.col("secret_spans").isNull(), docs["text"]).otherwise(masked(docs["text"], F.col("secret_spans")))
+    text = F.when(found["spans"].isNull(), docs["text"]).otherwise(masked(docs["text"], found["spans"]))
     return docs.join(found, same, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
