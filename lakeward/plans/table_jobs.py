@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import features, masking
-from lakeward.operators import marts, profiling, quality, sampling
+from lakeward.operators import behaviour, marts, profiling, quality, sampling
 from lakeward.plans import cleaning, curation, json_feed, serving
 from lakeward.plans.audit import audit_frame
 from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, YEARLY_MART
@@ -272,6 +272,16 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_id_report(reviews(spark, tables_dir))
 
 
+def reviewer_behaviour_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signs of unusual behaviour for every reviewer of the cohort."""
+    return behaviour.reviewer_behaviour_audit(processed(spark, tables_dir, texts=True))
+
+
+def cross_posted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews posted several times under different Ids."""
+    return behaviour.cross_posted_reviews(reviews(spark, tables_dir), masking_salt(spark))
+
+
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected rows to quarantine and read them back; without rejects nothing is written."""
     run = new_run_dir(spark, "quarantine")
