@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.features import utc_date_of_epoch
 from lakeward.functions.masking import hide_in_plans, salted_hash
-from lakeward.operators.marts import top_reviewer_cohort
+from lakeward.operators.marts import TOP_REVIEWER_COHORT_SQL, top_reviewer_cohort
 from lakeward.operators.quality import rejection
 from lakeward.schema import COHORT_MIN_REVIEWS
 from lakeward.workspace import staged
@@ -78,18 +78,16 @@ _TRIM_SQL = "nullif(trim(Text, ' ' || chr(9) || chr(10) || chr(13)), '')"
 BEHAVIOUR_AUDIT_SQL = f"""
 WITH P AS (SELECT *, {_TRIM_SQL} AS body FROM ({{processed}})),
 per AS (
-    SELECT UserId, count(*) AS n, round(avg(Score), 2) AS mean, count(DISTINCT ProductId) AS products,
-           count(body) - count(DISTINCT body) AS repeated
-    FROM P WHERE UserId IS NOT NULL GROUP BY UserId HAVING count(*) >= 10
+    SELECT UserId, count(DISTINCT ProductId) AS products, count(body) - count(DISTINCT body) AS repeated
+    FROM P WHERE UserId IS NOT NULL GROUP BY UserId
 ),
 scores AS (SELECT UserId, max(n) AS top FROM (SELECT UserId, Score, count(*) AS n FROM P GROUP BY ALL) GROUP BY UserId),
 days AS (
     SELECT UserId, max(n) AS busiest
     FROM (SELECT UserId, ReviewDate, count(*) AS n FROM P WHERE ReviewDate IS NOT NULL GROUP BY ALL) GROUP BY UserId
 )
-SELECT UserId, n AS ReviewCount, mean AS AvgScore, round(mean - (SELECT avg(Score) FROM P), 2) AS VsOverallAvg,
-       top / n AS TopScoreShare, coalesce(busiest, 0) AS BusiestDayReviews, products AS DistinctProducts, repeated AS RepeatedTexts
-FROM per JOIN scores USING (UserId) LEFT JOIN days USING (UserId)
+SELECT UserId, ReviewCount, AvgScore, VsOverallAvg, top / ReviewCount AS TopScoreShare, coalesce(busiest, 0) AS BusiestDayReviews, products AS DistinctProducts, repeated AS RepeatedTexts
+FROM ({TOP_REVIEWER_COHORT_SQL}) JOIN per USING (UserId) JOIN scores USING (UserId) LEFT JOIN days USING (UserId)
 """
 CROSS_POSTED_SQL = f"""
 SELECT sha256(UserId || '{{salt}}') AS UserId, ReviewDate, Score, body AS Text, min(Id) AS first_id,
