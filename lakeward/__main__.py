@@ -1,6 +1,7 @@
 """Command-line entry point for the lake jobs.
 
     python -m lakeward land     --landing PATH --raw PATH --log PATH
+    python -m lakeward land-new --landing PATH --raw PATH --log PATH
     python -m lakeward refresh  --landing PATH --lake PATH [--database NAME]
     python -m lakeward clean    --landing PATH --processed PATH --quarantine PATH [--no-balance-files] [--check-header]
     python -m lakeward curate   --processed PATH --curated PATH [--database NAME]
@@ -25,10 +26,14 @@ from pyspark.sql import SparkSession
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lakeward", description="Review lake jobs on Spark.")
     sub = p.add_subparsers(dest="job", required=True)
-    n = sub.add_parser("land", help="copy landed files to the raw zone as quoted text, logging skipped records")
-    n.add_argument("--landing", required=True)
-    n.add_argument("--raw", required=True)
-    n.add_argument("--log", required=True)
+    for name, text in (
+        ("land", "copy landed files to the raw zone as quoted text, logging skipped records"),
+        ("land-new", "add the files that landed since the last run to the raw zone, and report counts per file"),
+    ):
+        n = sub.add_parser(name, help=text)
+        n.add_argument("--landing", required=True)
+        n.add_argument("--raw", required=True)
+        n.add_argument("--log", required=True)
     r = sub.add_parser("refresh", help="landed files to processed zone, marts and SQL tables")
     r.add_argument("--landing", required=True)
     r.add_argument("--lake", required=True)
@@ -62,13 +67,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"lakeward-{args.job}").getOrCreate()
 
     from lakeward.operators import profiling
-    from lakeward.plans import curation, landed, serving, upsert
+    from lakeward.plans import curation, landed, raw_zone, serving, upsert
     from lakeward.secrets import masking_salt
     from lakeward.sources import landing, readers
 
     if args.job == "land":
         kept, skipped = landing.landing_copy_files(spark, args.landing, args.raw, args.log)
         print({"copied": kept.count(), "skipped": skipped.count()})
+    elif args.job == "land-new":
+        raw_zone.land_raw_zone(spark, args.landing, args.raw, args.log).orderBy("file_name").show(truncate=False)
     elif args.job == "refresh":
         db = args.database or serving.DEFAULT_DATABASE
         landed.lake_refresh(spark, args.landing, args.lake, masking_salt(spark), db, args.min_retained).show(truncate=False)

@@ -13,7 +13,7 @@ from lakeward.schema import COHORT_MIN_REVIEWS
 from lakeward.workspace import staged
 
 
-def _trimmed(text: str = "Text") -> Column:
+def trimmed(text: str = "Text") -> Column:
     """The text without spaces, tabs and line breaks around it; NULL if nothing is left."""
     return F.nullif(F.btrim(text, F.lit(" \t\r\n")), F.lit(""))
 
@@ -29,7 +29,7 @@ def reviewer_behaviour_audit(processed: DataFrame, min_reviews: int = COHORT_MIN
     distinct counts share one shuffle, and a reviewer with very many reviews is
     spread over many tasks.
     """
-    kept = processed.select("Id", "UserId", "Score", "ReviewDate", "ProductId", F.sha2(_trimmed(), 256).alias("text"))
+    kept = processed.select("Id", "UserId", "Score", "ReviewDate", "ProductId", F.sha2(trimmed(), 256).alias("text"))
     reviews = staged(kept, "reviewer-behaviour")
     signs = {"score": "Score", "day": "ReviewDate", "product": "ProductId", "text": "text"}
     facts = F.inline(F.array(*[F.struct(F.lit(k).alias("sign"), F.col(c).cast("string").alias("value")) for k, c in signs.items()]))
@@ -47,7 +47,7 @@ def reviewer_behaviour_audit(processed: DataFrame, min_reviews: int = COHORT_MIN
     return top_reviewer_cohort(reviews, min_reviews).join(per_reviewer, "UserId").select(
         "UserId", "ReviewCount", "AvgScore", "VsOverallAvg", (F.col("top") / F.col("ReviewCount")).alias("TopScoreShare"),
         "BusiestDayReviews", "DistinctProducts", "RepeatedTexts",
-    )
+    )
 
 
 def cross_posted_reviews(raw: DataFrame, salt: str) -> DataFrame:
@@ -60,14 +60,14 @@ def cross_posted_reviews(raw: DataFrame, salt: str) -> DataFrame:
     hide_in_plans(raw)
     valid = raw.filter(~rejection())
     key = ["UserId", "ReviewDate", "Score", "digest"]
-    dated = valid.select("Id", "UserId", utc_date_of_epoch("Time").alias("ReviewDate"), "Score", F.sha2(_trimmed(), 256).alias("digest"), "ProductId")
+    dated = valid.select("Id", "UserId", utc_date_of_epoch("Time").alias("ReviewDate"), "Score", F.sha2(trimmed(), 256).alias("digest"), "ProductId")
     groups = (
         dated.dropna(subset=key)
         .groupBy(*key)
         .agg(F.min("Id").alias("first_id"), F.countDistinct("Id").alias("reviews"), F.countDistinct("ProductId").alias("products"))
         .filter("reviews > 1")
     )
-    texts = valid.select(F.col("Id").alias("first_id"), F.sha2(_trimmed(), 256).alias("digest"), _trimmed().alias("Text"))
+    texts = valid.select(F.col("Id").alias("first_id"), F.sha2(trimmed(), 256).alias("digest"), trimmed().alias("Text"))
     # Copies of the first review, and other groups with the same first Id and text, repeat a row.
     found = groups.join(texts, ["first_id", "digest"]).dropDuplicates([*key, "first_id"])
     return found.select(salted_hash("UserId", salt).alias("UserId"), "ReviewDate", "Score", "Text", "first_id", "reviews", "products")

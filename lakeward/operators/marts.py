@@ -114,6 +114,21 @@ def helpfulness_by_score_band(processed: DataFrame) -> DataFrame:
     )
 
 
+def helpfulness_weights(processed: DataFrame) -> DataFrame:
+    """A weight for each review with a HelpfulnessRatio: the ratio over the mean of its SentimentBand and Score.
+
+    Critical reviews get fewer helpful votes; weighted like this, every group
+    weighs as much as it has reviews. The weight is NULL where the mean is 0.
+    """
+    voted = processed.filter(F.col("HelpfulnessRatio").isNotNull())
+    group = ["SentimentBand", "Score"]
+    # One row per group, so the join never shuffles the reviews.
+    means = voted.groupBy(*group).agg(F.avg("HelpfulnessRatio").alias("mean"))
+    return voted.join(means, group).select(
+        "Id", *group, "HelpfulnessRatio", F.try_divide("HelpfulnessRatio", "mean").alias("HelpfulnessWeight")
+    )
+
+
 def sentiment_band_by_year(processed: DataFrame) -> DataFrame:
     """Per (ReviewYear, SentimentBand): rows and mean non-NULL ratio (4 places)."""
     return (
@@ -363,3 +378,8 @@ REVIEW_LENGTH_BY_SCORE_SQL = (
     + " AS AvgTextLength, CAST(max(length(Text)) AS INTEGER) AS MaxTextLength, "
     "CAST(count(*) FILTER (WHERE Text = '') AS BIGINT) AS EmptyTexts FROM P GROUP BY Score ORDER BY Score"
 )
+HELPFULNESS_WEIGHTS_SQL = """
+SELECT Id, SentimentBand, Score, HelpfulnessRatio,
+       HelpfulnessRatio / nullif(avg(HelpfulnessRatio) OVER (PARTITION BY SentimentBand, Score), 0) AS HelpfulnessWeight
+FROM ({processed}) WHERE HelpfulnessRatio IS NOT NULL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import features, masking
-from lakeward.operators import behaviour, marts, profiling, quality, sampling
+from lakeward.operators import behaviour, marts, privacy, profiling, quality, rings, sampling
 from lakeward.plans import cleaning, curation, json_feed, serving
 from lakeward.plans.audit import audit_frame
 from lakeward.schema import PARTITION_COLUMN, REVIEW_COLUMNS, YEARLY_MART
@@ -282,6 +282,16 @@ def cross_posted_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.cross_posted_reviews(reviews(spark, tables_dir), masking_salt(spark))
 
 
+def reviewer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer accounts connected by posting the same texts."""
+    return rings.reviewer_rings(reviews(spark, tables_dir), masking_salt(spark))
+
+
+def reidentification_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers whom a few facts about one review would single out."""
+    return privacy.reidentification_risk(reviews(spark, tables_dir))
+
+
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected rows to quarantine and read them back; without rejects nothing is written."""
     run = new_run_dir(spark, "quarantine")

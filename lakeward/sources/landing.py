@@ -22,6 +22,7 @@ from lakeward.operators.quality import csv_field_count
 from lakeward.schema import REVIEW_COLUMNS
 from lakeward.sources.readers import CORRUPT_COLUMN, attach_headers, read_landed_text
 from lakeward.sources.sinks import read_landing_text, write_landing_text
+from lakeward.workspace import staged
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -98,19 +99,12 @@ def column_map(records: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) ->
     )
 
 
-def landing_copy_files(
-    spark: SparkSession, landing_root: str, raw_path: str, log_path: str, columns: tuple[str, ...] = REVIEW_COLUMNS
-) -> tuple[DataFrame, DataFrame]:
-    """Copy every landed file under ``landing_root`` (any depth, folder names
-    add no columns) to the raw zone, mapping columns by each file's header.
+def fields_by_header(parsed: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Split the rows of read_landed_text into kept ones, by their file's header names, and skipped ones.
 
-    Records whose field count is not ``len(columns)`` are skipped and logged
-    with their file name as Parquet under ``log_path``; the kept rows are
-    written with write_landing_text under ``raw_path``. Returns (kept rows
-    read back from the raw zone, skip log read back).
+    Skipped records have another number of fields; they keep file_name and their text as ``record``.
     """
     n = len(columns)
-    parsed = read_landed_text(spark, landing_root, n).persist()
     rows = attach_headers(parsed, n)
     fields = F.array(*[F.col(f"f{i}") for i in range(n)])
 
@@ -119,14 +113,26 @@ def landing_copy_files(
         return F.when(pos > 0, F.element_at(fields, pos)).alias(c)
 
     kept = rows.filter(F.col(CORRUPT_COLUMN).isNull()).select(*[by_name(c) for c in columns])
-    skipped = rows.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        "file_name", F.col(CORRUPT_COLUMN).alias("record")
-    )
-    try:
-        write_landing_text(kept, raw_path, columns)
-        skipped.write.mode("overwrite").parquet(log_path)
-    finally:
-        parsed.unpersist()
+    skipped = rows.filter(F.col(CORRUPT_COLUMN).isNotNull()).select("file_name", F.col(CORRUPT_COLUMN).alias("record"))
+    return kept, skipped
+
+
+def landing_copy_files(
+    spark: SparkSession, landing_root: str, raw_path: str, log_path: str, columns: tuple[str, ...] = REVIEW_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """Copy every landed file under ``landing_root`` (any depth, folder names
+    add no columns) to the raw zone, mapping columns by each file's header.
+
+    Records whose field count is not ``len(columns)`` are skipped and logged
+    with their file name as Parquet under ``log_path``; the kept rows are
+    written with write_landing_text under ``raw_path``. Returns (kept rows
+    read back from the raw zone, skip log read back).
+    """
+    # Staged in the shared folder: a lost executor costs a re-read, not another parse.
+    parsed = staged(read_landed_text(spark, landing_root, len(columns)), "landed-text")
+    kept, skipped = fields_by_header(parsed, columns)
+    write_landing_text(kept, raw_path, columns)
+    skipped.write.mode("overwrite").parquet(log_path)
     return read_landing_text(spark, raw_path, columns), spark.read.parquet(log_path)
 
 

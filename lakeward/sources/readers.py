@@ -68,6 +68,11 @@ def with_file_info(df: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _exact_paths(files: list[str]) -> list[str]:
+    """Paths for Spark's readers, which would take some characters for patterns."""
+    return [re.sub(r"([{}\[\]*?\\])", r"\\\1", f) for f in files]
+
+
 def read_landed_csv(
     spark: SparkSession,
     root: str,
@@ -89,9 +94,7 @@ def read_landed_csv(
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     if check_header:
         full = schema
-    df = _landed_csv_reader(spark, full, check_header=check_header).csv(
-        root if files is None else [re.sub(r"([{}\[\]*?\\])", r"\\\1", f) for f in files]
-    )
+    df = _landed_csv_reader(spark, full, check_header=check_header).csv(root if files is None else _exact_paths(files))
     if file_info:
         df = with_file_info(df, root)
     cols = [f.name for f in schema.fields]
@@ -181,9 +184,11 @@ def scan_by_format(
     return parquet_scan(spark, path)
 
 
-def read_landed_text(spark: SparkSession, root: str, n_fields: int = 10) -> DataFrame:
+def read_landed_text(spark: SparkSession, root: str, n_fields: int = 10, files: list[str] | None = None) -> DataFrame:
     """Landed CSV files as text rows, headers included, in file order.
 
+    With ``files``, full paths below ``root``, only those are read.
+
     Returns file_name, _row (increasing in file order within a file),
     f0..f{n-1} (fields as text) and _corrupt_record (the raw text of a record
     whose field count is wrong). A multi-line file is never split, so its rows
@@ -194,7 +199,7 @@ def read_landed_text(spark: SparkSession, root: str, n_fields: int = 10) -> Data
     schema = T.StructType(fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     return (
         _landed_csv_reader(spark, schema, header=False)
-        .csv(root)
+        .csv(root if files is None else _exact_paths(files))
         .select(
             relative_file_name(root).alias("file_name"),
             F.monotonically_increasing_id().alias("_row"),

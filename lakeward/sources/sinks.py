@@ -47,6 +47,12 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
+def publish_folder(spark: SparkSession, finished: str, path: str) -> None:
+    """Make a finished folder visible under a new name."""
+    _rename(spark, finished, path)
+    spark.catalog.refreshByPath(path)
+
+
 def settle_exchange(spark: SparkSession, path: str) -> None:
     """Finish or undo an exchange that a killed job left half done."""
     leaving = _beside(path, "leaving")
@@ -166,7 +172,7 @@ def write_landing_text(df: DataFrame, path: str, columns: tuple[str, ...] = REVI
 
 
 def read_landing_text(spark: SparkSession, path: str, columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
-    """Read back text written by write_landing_text (quoted fields may span lines)."""
+    """Read back text written by write_landing_text, at any depth below ``path`` (quoted fields may span lines)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.schema(schema)
@@ -175,5 +181,6 @@ def read_landing_text(spark: SparkSession, path: str, columns: tuple[str, ...] =
         .option("quote", '"')
         .option("escape", '"')
         .option("pathGlobFilter", "*.txt")
+        .option("recursiveFileLookup", True)
         .csv(path)
     )

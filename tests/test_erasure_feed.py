@@ -59,7 +59,7 @@ def test_erased_reviewers_stay_away(spark, tmp_dir):
     processed, quarantine, curated = (f"{tmp_dir}/{z}" for z in ("processed", "quarantine", "curated"))
     # Id, product, user, name, votes, all votes, score, time, summary, text; only U3 has reviews in 2009 and none elsewhere.
     rows = [(k, "B", user, "n", 0, 0, score, 86400 * 365 * (40 if user != "U3" else 39), "s", "t") for k, user, score in
-            [(1, "U1", 5), (2, "U2", 4), (3, "U3", 3), (4, None, 2), (5, "U1", None), (6, "U3", None), (7, "U4", None), (8, None, None)]]
+            [(1, "U1", 5), (2, "U2", 4), (3, "U3", 3), (4, None, 2), (5, "U1", None), (6, "U3", None), (7, "U4", None), (8, None, None)]]
     landed = _landed(spark, rows)
     upsert.merge_by_id(spark, landed, processed, quarantine, TEST_SALT)
     before = {r.Id: r for r in cleaning.read_processed(spark, processed).collect()}
@@ -94,7 +94,7 @@ LINES = [
         '{"Id": 7, "Score": 1', '{"Id": 8, "Score": 1} x', '{"Id": 9, "Score": 1}{}', '{"Id": 9, "Score": 1},{}', '[{"Id": 9, "Score": 1}]',
         "null", "5", "{'Id': 9, 'Score': 1}",
     )],
-]
+]
 
 
 def test_feed_lines_are_read_whatever_their_types(spark):
