@@ -35,28 +35,95 @@ FALSE_DISMISSALS = 0.01
 _BINS = 400  # of -8 ln(p): p-values down to exp(-50)
 
 
+_PIECE = 256
+_SPAN = "struct<start: int, end: int, match: string>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pieces(items: Column) -> Column:
+    """The array cut into arrays of _PIECE items; at least one, which may be empty."""
+    last = F.greatest(F.lit(0), F.floor((F.size(items) - 1) / _PIECE)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * _PIECE + 1, F.lit(_PIECE)))
+
+
+def _in_turn(items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` gives for each item, as an array of ``kind``; each item also gets the state that the one before left.
+
+    Appending copies an array, so results are gathered in pieces of _PIECE items
+    first. A text with very many matches then costs little more for each of them.
+    """
+    none, no_pieces = F.expr(f"CAST(array() AS array<{kind}>)"), F.expr(f"CAST(array() AS array<array<{kind}>>)")
+
+    def add(seen: Column, item: Column) -> Column:
+        state, result = step(seen["state"], item)
+        return F.struct(state.alias("state"), F.concat(seen["done"], F.array(result)).alias("done"))
+
+    def add_piece(seen: Column, piece: Column) -> Column:
+        worked = F.aggregate(piece, F.struct(seen["state"].alias("state"), none.alias("done")), add)
+        return _bound(worked, lambda w: F.struct(w["state"].alias("state"), F.concat(seen["done"], F.array(w["done"])).alias("done")))
+
+    return F.flatten(F.aggregate(_bound(items, _pieces), F.struct(first.alias("state"), no_pieces.alias("done")), add_piece)["done"])
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All matches with their places: array<struct<start, end, match>>, in code points, end exclusive.
 
     The pieces between matches come from the same expression, so summing the
     lengths of pieces and matches gives the places.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.expr("CAST(array() AS array<struct<start: int, end: int, match: string>>)")
 
-    def place(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
 
+    # The text after the last match is a gap without a match.
     pairs = F.zip_with(
-        matches,
-        F.slice(F.split(text, pattern, -1), 1, F.size(matches)),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        F.split(text, pattern, -1),
         lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")),
     )
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    matched = F.filter(pairs, lambda pair: pair["match"].isNotNull())
+    return F.when(text.rlike(pattern), _in_turn(matched, F.lit(0), place, _SPAN)).otherwise(F.expr(f"CAST(array() AS array<{_SPAN}>)"))
+
+
+def _apart(tokens: Column, known: Column) -> Column:
+    """The tokens (which never overlap one another) that no known span overlaps.
+
+    In the order of starts, a known span that overlaps a token either began
+    earlier and reaches into it, or comes right after it.
+    """
+
+    def entry(start: Column, is_token: bool, end: Column, match: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(is_token).alias("is_token"), end.alias("end"), match.alias("match"))
+
+    merged = F.array_sort(
+        F.concat(
+            F.transform(known, lambda k: entry(k["start"], False, k["end"], F.lit(""))),
+            F.transform(tokens, lambda t: entry(t["start"], True, t["end"], t["match"])),
+        )
+    )
+    with_next = _bound(
+        merged,
+        lambda m: F.zip_with(
+            m, F.slice(m, F.lit(2), F.greatest(F.size(m), F.lit(1))), lambda here, after: F.struct(here.alias("here"), after.alias("after"))
+        ),
+    )
+
+    def judge(reached: Column, pair: Column) -> tuple[Column, Column]:
+        here, after = pair["here"], pair["after"]
+        met = (reached > here["start"]) | F.coalesce(~after["is_token"] & (after["start"] < here["end"]), F.lit(False))
+        span = F.struct(here["start"].alias("start"), here["end"].alias("end"), here["match"].alias("match"))
+        return (
+            F.when(here["is_token"], reached).otherwise(F.greatest(reached, here["end"])),
+            F.when(here["is_token"] & ~met, span),
+        )
+
+    return F.filter(_in_turn(with_next, F.lit(0), judge, _SPAN), lambda span: span.isNotNull())
 
 
 def _kind(spans: Column, kind: str) -> Column:
@@ -165,7 +232,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "tokens",
     )
     encoded = F.filter("tokens", lambda t: F.length(F.translate(t["match"], "=", "")) >= LEAST_ENCODED)
-    free = F.filter(encoded, lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    free = F.when(F.size("known") == 0, encoded).otherwise(_apart(encoded, F.col("known")))
     tested = F.transform(
         free,
         lambda t: F.struct(
@@ -182,22 +249,33 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by one mark; overlapping spans give one mark for each piece."""
-    cut = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
-        lambda seen, s: F.when(
-            s["end"] > seen["at"],
-            F.struct(
-                s["end"].alias("at"),
-                F.concat(
-                    seen["done"],
-                    F.substring(text, seen["at"] + 1, F.greatest(F.lit(0), s["start"] - seen["at"])),
-                    F.lit("[secret]"),
-                ).alias("done"),
+
+    def mark(reached: Column, span: Column) -> tuple[Column, Column]:
+        cut = F.struct(reached.alias("after"), F.greatest(span["start"], reached).alias("start"), span["end"].alias("end"))
+        return F.greatest(reached, span["end"]), F.when(span["end"] > reached, cut)
+
+    def rewritten(piece: Column) -> Column:
+        # Finding a place in a text takes time by its distance, so each piece of spans looks in its own part only.
+        first = piece[0]["after"]
+        part = F.substring(text, first + 1, F.element_at(piece, -1)["end"] - first)
+        return _bound(
+            F.struct(first.alias("first"), part.alias("part")),
+            lambda own: F.array_join(
+                F.transform(
+                    piece, lambda m: F.concat(F.substring(own["part"], m["after"] - own["first"] + 1, m["start"] - m["after"]), F.lit("[secret]"))
+                ),
+                "",
             ),
-        ).otherwise(seen),
+        )
+
+    marks = F.filter(_in_turn(spans, F.lit(0), mark, "struct<after: int, start: int, end: int>"), lambda m: m.isNotNull())
+    changed = _bound(
+        marks,
+        lambda m: F.concat(
+            F.array_join(F.transform(_pieces(m), rewritten), ""), F.substring(text, F.element_at(m, -1)["end"] + 1, F.length(text))
+        ),
     )
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(changed)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ LAYOUTS = [
     ('<p>Our site</p><h1>{0} title</h1><div class="text">{0} one</div><div class="more">{0} two</div><p>All rights</p>', "{0} title\n{0} one\n{0} two"),
     ('<div><p>{0} before</p><ul>' + "<li>{0} item" * 30 + '</ul><p>{0} after</p></div><div class="comment-list">{0} said</div>', "{0} before\n" + "{0} item\n" * 30 + "{0} after"),
     ('<div class="widget"><h1>{0}</h1><p>{0} text</p></div><div class="site-footer">{0}</div>', "{0}\n{0} text\n{0}"),
-]
+]
 
 
 def test_layouts_of_hosts(spark):

@@ -68,7 +68,7 @@ def test_license_phrases_and_notices(spark):
         None, "", "MIT", "mit LICENSE", "x. CC-BY! cc by, CC BY-NC 4.0", "gnu general public license " * 3,
         "the gnu general license", f"é {notice} and more", f"{changed}. Apache License", notice[:60], "MIT K license",
         "word " * 30_000 + "mit license",
-    ]
+    ]
     rows = [*enumerate(texts), (None, texts[3]), (3, texts[3]), (3, texts[4])]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id bigint, text string, pos int, label string")
     phrases = [t for t in license_scan.TEMPLATES if t.phrase]
