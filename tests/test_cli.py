@@ -45,3 +45,16 @@ def test_land_command_fills_the_raw_zone_and_logs_skipped_records(spark, tmp_dir
     assert main(["land", "--landing", root, "--raw", f"{tmp_dir}/raw", "--log", f"{tmp_dir}/log"]) == 0
     assert [f for f in os.listdir(f"{tmp_dir}/raw") if f.endswith(".txt")]
     assert [r.record for r in spark.read.parquet(f"{tmp_dir}/log").collect()] == ["2,B,U"]
+
+
+def test_land_new_command_copies_each_file_once(spark, tmp_dir, capsys):
+    from lakeward.sources.sinks import read_landing_text
+
+    from .files import HEADER, write_landed
+
+    # Made-up landed file with one review.
+    root = write_landed(f"{tmp_dir}/landed", {"a.csv": ("2012-11-01T00:00:00", [HEADER, "1,B,U,N,0,0,5,0,s,t"])})
+    for _ in range(2):
+        assert main(["land-new", "--landing", root, "--raw", f"{tmp_dir}/raw", "--log", f"{tmp_dir}/log"]) == 0
+    assert "a.csv" in capsys.readouterr().out
+    assert read_landing_text(spark, f"{tmp_dir}/raw").count() == 1
